@@ -13,9 +13,11 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmentkit.config import RunConfig
-from segmentkit.plans import extracts, scoring
+from segmentkit.plans import checks, extracts, reports, scoring
+from segmentkit.operators.lookups import current_price, customer_lookups
 from segmentkit.sources.files import write_csv, read_csv, write_table
 from segmentkit.sources.history import HistoryTable
 from segmentkit.sources.schemas import (PAYMENT_SCHEMA, POTENTIALS_SCHEMA, SATISFACTION_SCHEMA,
@@ -107,7 +109,6 @@ def run_extract_source_tables(spark: SparkSession, source_dir: str, cfg: RunConf
     """Run all three extracts, store each under its own name and report the stored rows."""
     out = out or scratch_path(spark, "extracts")
     ex = store_extracts(spark, SourceTables(spark, source_dir), cfg, out)
-    from pyspark.sql import functions as F
     counts = [df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
               .select(F.lit(name).alias("extract"), "row_count")
               for name, df in (("potentials", ex.potentials), ("payment", ex.payment),
@@ -247,3 +248,107 @@ def rerun_day(spark: SparkSession, source_dir: str, history: HistoryTable, out:
     """Restart a stopped or repeated day: recompute it and replace only its rows."""
     return daily_run(spark, SourceTables(spark, source_dir), history, out, cfg.at(as_of),
                      replace_date=True)
+
+
+# --- keyed lookups -----------------------------------------------------------------------
+
+
+def run_customer_current_price(spark: SparkSession, source_dir: str,
+                               cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Each customer's price on its highest-id active agreement."""
+    return current_price(SourceTables(spark, source_dir)["customer_agreements"])
+
+
+def run_customer_last_contacts(spark: SparkSession, source_dir: str,
+                               cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Each customer's last notification, last qualifying call and latest login."""
+    t = SourceTables(spark, source_dir)
+    return customer_lookups(None, t["customer_notifications"], t["customer_calls"],
+                            t["customer_users"], cfg.call_min_seconds)
+
+
+def run_provider_contact_counts(spark: SparkSession, source_dir: str,
+                                cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Notifications and qualifying calls after each distinct listing start of a customer."""
+    t = SourceTables(spark, source_dir)
+    return extracts.contact_counts(t["providers"], t["customer_notifications"], t["customer_calls"], cfg)
+
+
+def run_latest_satisfaction_per_pair(spark: SparkSession, source_dir: str,
+                                     cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Latest rating of each customer-listing pair in the satisfaction extract."""
+    sat = store_satisfaction(spark, SourceTables(spark, source_dir), cfg, scratch_path(spark, "extracts"))
+    return scoring.latest_satisfaction(sat)
+
+
+def run_latest_payment_status(spark: SparkSession, source_dir: str,
+                              cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Each customer's latest known payment status in the payment extract."""
+    pay = store_payment(spark, SourceTables(spark, source_dir), cfg, scratch_path(spark, "extracts"))
+    return scoring.latest_payment_status(pay)
+
+
+# --- reports -----------------------------------------------------------------------------
+
+
+def run_score_code_distribution(spark: SparkSession, source_dir: str,
+                                cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Listings per three-digit code, largest first."""
+    return reports.score_code_distribution(run_score_providers(spark, source_dir, cfg))
+
+
+def run_score_sum_distribution(spark: SparkSession, source_dir: str,
+                               cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Listings per score sum, in score order."""
+    return reports.score_sum_distribution(run_score_providers(spark, source_dir, cfg))
+
+
+def run_customer_class_distribution(spark: SparkSession, source_dir: str,
+                                    cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Listings per named class, largest first."""
+    return reports.customer_class_distribution(segments_for(spark, source_dir, cfg))
+
+
+def run_tier_distribution(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Listings per tier, largest first."""
+    return reports.tier_distribution(segments_for(spark, source_dir, cfg))
+
+
+def run_satisfaction_by_segment(spark: SparkSession, source_dir: str,
+                                cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Tiers against the attached satisfaction value, with shares within each tier."""
+    return reports.tier_cross_counts(segments_for(spark, source_dir, cfg), "satisfaction_status")
+
+
+def run_payment_status_by_segment(spark: SparkSession, source_dir: str,
+                                  cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Tiers against the latest customer payment status, with shares within each tier."""
+    return reports.tier_cross_counts(segments_for(spark, source_dir, cfg), "payment_status_id")
+
+
+def run_payment_delay_by_tier(spark: SparkSession, source_dir: str,
+                              cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Payment punctuality per tier."""
+    out = scratch_path(spark, "delay")
+    segments = segments_for(spark, source_dir, cfg, out)
+    payment = spark.read.schema(PAYMENT_SCHEMA).parquet(f"{out}/payment")
+    return reports.payment_delay_by_tier(payment, segments)
+
+
+def run_provider_customer_conflicts(spark: SparkSession, source_dir: str,
+                                    cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Listings the payment extract attributes to more than one customer."""
+    pay = store_payment(spark, SourceTables(spark, source_dir), cfg, scratch_path(spark, "extracts"))
+    return reports.provider_customer_conflicts(pay)
+
+
+def run_duplicate_provider_rows(spark: SparkSession, source_dir: str,
+                                cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Every listing row whose provider id repeats."""
+    return reports.duplicate_provider_rows(SourceTables(spark, source_dir)["providers"])
+
+
+def run_check_source_keys(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Key and reference checks with failing rows quarantined."""
+    return checks.check_source_keys(spark, SourceTables(spark, source_dir),
+                                    scratch_path(spark, "quarantine"))

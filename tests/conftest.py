@@ -79,3 +79,10 @@ def duck_mid(sf_mid):
 @pytest.fixture(scope="session")
 def duck_odd(odd_dir):
     return duck_over(odd_dir)
+
+
+@pytest.fixture(scope="session")
+def only():
+    """Optional comma-separated job names (SEGMENTKIT_ONLY) to narrow the reference checks."""
+    names = os.environ.get("SEGMENTKIT_ONLY", "")
+    return {n.strip() for n in names.split(",") if n.strip()}
