@@ -128,19 +128,24 @@ def extract_active_customers(tables, cfg: RunConfig = RunConfig()) -> DataFrame:
 
 
 def extract_satisfaction(tables, cfg: RunConfig = RunConfig(),
-                         active: DataFrame | None = None) -> DataFrame:
+                         active: DataFrame | None = None,
+                         keep_notification_id: bool = False) -> DataFrame:
     """Decoded ratings of active customers given since the month of their first current paid
-    subscription. Unknown and NULL codes drop; later ratings are kept."""
+    subscription. Unknown and NULL codes drop; later ratings are kept. With
+    ``keep_notification_id`` the notification id rides along as ``notification_id`` (for
+    feeding the ratings in arrival order)."""
     if active is None:
         active = extract_active_customers(tables, cfg)
     codes = config_codes(tables["config"], "satisfaction_status") \
         .withColumnRenamed("item_id", "satisfaction_status")
-    notes = tables["customer_notifications"].select("customer_id", "provider_id", "created_at",
+    notes = tables["customer_notifications"].select(F.col("id").alias("notification_id"),
+                                                    "customer_id", "provider_id", "created_at",
                                                     "satisfaction_status")
     return (notes.join(active.select("customer_id", "min_date"), "customer_id")
             .where(F.col("created_at") >= F.col("min_date").cast("timestamp_ntz"))
             .join(codes, "satisfaction_status")
-            .select("customer_id", "provider_id", F.col("created_at").alias("satisfaction_date"),
+            .select(*(["notification_id"] if keep_notification_id else []),
+                    "customer_id", "provider_id", F.col("created_at").alias("satisfaction_date"),
                     "value", F.col("satisfaction_status").cast("int").alias("value_id")))
 
 

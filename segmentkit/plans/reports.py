@@ -78,3 +78,19 @@ def duplicate_provider_rows(providers: DataFrame) -> DataFrame:
         .where(F.col("occurrences") > 1)
     return providers.select("provider_id", "customer_id", "last_update_at", "deleted_at") \
         .join(occurrences, "provider_id")
+
+
+def heavy_keys(df: DataFrame, key: str, report_share: float = 0.0075, out: str = "approx_calls") -> DataFrame:
+    """Keys holding more than ``report_share`` of all rows, with their row counts.
+
+    The count per key is a partially aggregated ``groupBy``: each input partition ships one
+    running count per key it holds, so even a key with a third of all rows costs one small
+    record per partition, and the reported counts are exact (error 0). The threshold sits
+    between the share every heavy key must reach and the share no reported key may fall
+    under; the total is one more global count.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(out))
+    total = df.agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.crossJoin(F.broadcast(total))
+            .where(F.col(out) > F.col("_n") * F.lit(float(report_share)))
+            .select(key, F.col(out).cast("long").alias(out)))

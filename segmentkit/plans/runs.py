@@ -38,7 +38,8 @@ class Extracts:
 
 def _stored(spark: SparkSession, df: DataFrame, path: str, schema) -> DataFrame:
     write_table(df, path)
-    return spark.read.schema(schema).parquet(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def store_potentials(spark, tables, cfg, out) -> DataFrame:
@@ -352,3 +353,101 @@ def run_check_source_keys(spark: SparkSession, source_dir: str, cfg: RunConfig =
     """Key and reference checks with failing rows quarantined."""
     return checks.check_source_keys(spark, SourceTables(spark, source_dir),
                                     scratch_path(spark, "quarantine"))
+
+
+# --- groups, heavy keys and models -------------------------------------------------------
+
+
+def run_customer_account_groups(spark: SparkSession, source_dir: str,
+                                cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Customers linked through shared listings, grouped into connected account groups."""
+    from segmentkit.operators.graph import connected_groups
+    from segmentkit.sources.tables import shared_dir
+
+    shared_dir(spark)
+    t = SourceTables(spark, source_dir)
+    members = t["providers"].select("customer_id", "provider_id").unionByName(
+        t["customer_payments"].select("customer_id", "provider_id"))
+    return connected_groups(members, members.select("customer_id"))
+
+
+def run_approx_top_call_customers(spark: SparkSession, source_dir: str,
+                                  cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Customers holding a large share of all calls, with their call counts."""
+    return reports.heavy_keys(SourceTables(spark, source_dir)["customer_calls"], "customer_id")
+
+
+def run_kmeans_provider_segments(spark: SparkSession, source_dir: str,
+                                 cfg: RunConfig = DEFAULT) -> DataFrame:
+    """K-means segments of eligible listings on their normalised measures."""
+    from segmentkit.plans.models import kmeans_segments
+
+    scored = scoring.listing_measures(_potentials_only(spark, source_dir, cfg), cfg)
+    return kmeans_segments(scored, k=4)
+
+
+def run_agreement_lapse_propensity(spark: SparkSession, source_dir: str,
+                                   cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Per-customer probability that the agreements lapse."""
+    from segmentkit.plans.models import customer_lapse_features, lapse_propensity
+
+    t = SourceTables(spark, source_dir)
+    out = scratch_path(spark, "lapse")
+    potentials = store_potentials(spark, t, cfg, out)
+    payment = store_payment(spark, t, cfg, out)
+    features = _stored(spark, customer_lapse_features(potentials, payment, t["customer_agreements"], cfg),
+                       f"{out}/lapse_features", None)
+    return lapse_propensity(features)
+
+
+# --- databases and stored extracts -------------------------------------------------------
+
+
+def publish_snapshot_jdbc(segments: DataFrame, url: str, table: str,
+                          properties: dict | None = None) -> None:
+    """Append a dated snapshot to a database history table, creating it on first write."""
+    from segmentkit.sources import jdbc
+
+    jdbc.create_table(segments, url, table, properties)
+    jdbc.append(segments, url, table, properties)
+
+
+def read_history_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                      num_partitions: int = 4) -> DataFrame:
+    """The database history table read back with the segment schema."""
+    from segmentkit.sources import jdbc
+
+    df = jdbc.read_table(spark, url, table, "provider_id", num_partitions, properties)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SEGMENTS_SCHEMA.fields])
+
+
+def extract_payment_over_jdbc(spark: SparkSession, url: str, cfg: RunConfig = DEFAULT,
+                              num_partitions: int = 8, properties: dict | None = None,
+                              table_names: dict | None = None) -> DataFrame:
+    """The payment extract over source tables read from a database. Each table is read in
+    ``num_partitions`` id ranges in parallel; the filters on soft deletes, due date and
+    customer reach the database inside every range query."""
+    from segmentkit.sources import jdbc
+
+    names = {"customer_payments": "customer_payments", "payments": "payments",
+             "customer_agreements": "customer_agreements"}
+    names.update(table_names or {})
+    keys = {"customer_payments": "payment_id", "payments": "id", "customer_agreements": "id"}
+    from segmentkit.sources.schemas import SOURCE_SCHEMAS
+    from segmentkit.sources.tables import FrameTables
+
+    frames = {}
+    for name, table in names.items():
+        df = jdbc.read_table(spark, url, table, keys[name], num_partitions, properties)
+        frames[name] = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                                   for f in SOURCE_SCHEMAS[name].fields])
+    return extracts.extract_payment(FrameTables(frames), cfg)
+
+
+def merge_payment_extract(spark: SparkSession, source_dir: str, table, version: int,
+                          cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Bring a stored payment extract (a keyed table) up to ``cfg.as_of``: insert new rows,
+    update changed rows and delete rows that left the extract."""
+    fresh = extracts.extract_payment(SourceTables(spark, source_dir), cfg)
+    stored, _ = table.merge_snapshot(fresh, version)
+    return stored

@@ -72,5 +72,18 @@ class HistoryTable:
             self.spark.catalog.dropTempView(view)
 
     def truncate(self) -> None:
-        """Remove every row; the table and its schema stay."""
-        self.spark.sql(f"TRUNCATE TABLE {self.name}")
+        """Remove every row; the table and its schema stay.
+
+        A table with an explicit location is external, where ``TRUNCATE TABLE`` is not
+        allowed; it is overwritten with no rows instead, which also drops every partition.
+        """
+        if self.location is None:
+            self.spark.sql(f"TRUNCATE TABLE {self.name}")
+            return
+        view = f"_empty_{uuid.uuid4().hex}"
+        self.spark.createDataFrame([], self.schema).createOrReplaceTempView(view)
+        try:
+            cols = ", ".join(f"`{c}`" for c in self.columns)
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} SELECT {cols} FROM {view}")
+        finally:
+            self.spark.catalog.dropTempView(view)
