@@ -34,9 +34,18 @@ def _needs(text: str) -> list[str]:
     return []
 
 
-def compose(name: str) -> str:
+RUN_DATE = "2024-07-15"
+
+
+def compose(name: str, as_of: str | None = None) -> str:
     """A self-contained statement: the named file with every table it needs defined before
-    it as a common table expression, over the source tables only."""
+    it as a common table expression, over the source tables only. The files state the
+    default run date; ``as_of`` restates them for another date."""
+    text = _compose(name)
+    return text if as_of is None else text.replace(RUN_DATE, as_of)
+
+
+def _compose(name: str) -> str:
     order: list[str] = []
 
     def visit(table: str) -> None:
