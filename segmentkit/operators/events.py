@@ -9,50 +9,66 @@ Spark would plan the correlated form as a nested-loop join. Here the work splits
 * events on the start's own day are ranked against the start in a window over
   (key, day, salt): events are spread over ``salts`` buckets by a hash and every start is
   copied into each bucket, so one very busy key-day is shared by several tasks.
+
+Several kinds of event (for example notifications and qualifying calls) are counted in the
+same pass: each event row carries a 0/1 indicator per kind and the windows sum all of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def count_events_after(starts: DataFrame, events: DataFrame, key: str, start: str, ts: str,
-                       out: str = "n", salts: int = 8) -> DataFrame:
-    """Distinct non-NULL (key, start) of ``starts`` with ``out``: events of the key after start."""
+                       out: str = "n", salts: int = 8,
+                       kinds: dict[str, Column] | None = None) -> DataFrame:
+    """Distinct non-NULL (key, start) of ``starts`` with one count column per kind of event.
+
+    ``kinds`` maps an output column to a boolean condition on ``events``; without it every
+    event counts once into ``out``.
+    """
+    kinds = kinds or {out: F.lit(True)}
+    names = list(kinds)
     s = (starts.where(F.col(key).isNotNull() & F.col(start).isNotNull())
          .select(key, start).distinct()
          .withColumn("_day", F.unix_date(F.col(start).cast("date"))))
     e = (events.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-         .select(key, F.col(ts).alias("_t"))
+         .select(key, F.col(ts).alias("_t"),
+                 *[F.coalesce(cond, F.lit(False)).cast("long").alias(f"_k{i}")
+                   for i, cond in enumerate(kinds.values())])
          .withColumn("_day", F.unix_date(F.col("_t").cast("date"))))
+    ks = [f"_k{i}" for i in range(len(names))]
 
     # Events on days after the start's day: daily counts, then a suffix sum per key.
-    daily = e.groupBy(key, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    daily = (e.groupBy(key, "_day").agg(*[F.sum(k).alias(k) for k in ks])
+             .withColumn("_mk", F.lit(0)))
     start_days = s.select(key, "_day").distinct()
+    day_marks = start_days.select(key, "_day", *[F.lit(0).cast("long").alias(k) for k in ks],
+                                  F.lit(1).alias("_mk"))
     by_day = Window.partitionBy(key).orderBy("_day").rangeBetween(1, Window.unboundedFollowing)
-    later = (daily.unionByName(start_days.withColumn("_n", F.lit(0).cast("long")))
-             .withColumn("_later", F.sum("_n").over(by_day))
-             .join(start_days, [key, "_day"], "left_semi")
-             .groupBy(key, "_day").agg(F.max("_later").alias("_later")))
+    later = (daily.unionByName(day_marks)
+             .select(key, "_day", "_mk", *[F.sum(k).over(by_day).alias(f"_later{k}") for k in ks])
+             .where(F.col("_mk") == 1).drop("_mk"))
 
     # Events on the start's own day, ranked against the start.
     same_day_events = (e.join(start_days, [key, "_day"], "left_semi")
                        .withColumn("_salt", F.pmod(F.xxhash64("_t"), F.lit(salts)).cast("int"))
-                       .withColumn("_e", F.lit(1)))
+                       .withColumn("_mk", F.lit(0)))
     markers = (s.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-               .select(key, "_day", "_salt", F.col(start).alias("_t"), F.lit(0).alias("_e")))
+               .select(key, "_day", "_salt", F.col(start).alias("_t"),
+                       *[F.lit(0).cast("long").alias(k) for k in ks], F.lit(1).alias("_mk")))
     ranked = Window.partitionBy(key, "_day", "_salt").orderBy(
-        F.col("_t").desc(), F.col("_e").asc()).rowsBetween(Window.unboundedPreceding,
-                                                          Window.currentRow)
+        F.col("_t").desc(), F.col("_mk").desc()).rowsBetween(Window.unboundedPreceding,
+                                                             Window.currentRow)
     same = (same_day_events.unionByName(markers)
             .repartition(key, "_day", "_salt")
-            .withColumn("_after", F.sum("_e").over(ranked))
-            .where(F.col("_e") == 0)
-            .groupBy(key, F.col("_t").alias(start)).agg(F.sum("_after").alias("_same")))
+            .select(key, "_t", "_mk", *[F.sum(k).over(ranked).alias(k) for k in ks])
+            .where(F.col("_mk") == 1)
+            .groupBy(key, F.col("_t").alias(start)).agg(*[F.sum(k).alias(f"_same{k}") for k in ks]))
 
+    counts = [(F.coalesce(F.col(f"_later{k}"), F.lit(0)) + F.coalesce(F.col(f"_same{k}"), F.lit(0)))
+              .cast("long").alias(name) for k, name in zip(ks, names)]
     return (s.join(later, [key, "_day"], "left")
             .join(same, [key, start], "left")
-            .select(key, start,
-                    (F.coalesce(F.col("_later"), F.lit(0)) + F.coalesce(F.col("_same"), F.lit(0)))
-                    .cast("long").alias(out)))
+            .select(key, start, *counts))

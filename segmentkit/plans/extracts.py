@@ -27,14 +27,14 @@ def not_deleted(df: DataFrame) -> F.Column:
 def contact_counts(providers: DataFrame, notifications: DataFrame, calls: DataFrame,
                    cfg: RunConfig = RunConfig()) -> DataFrame:
     """Per distinct (customer_id, product_started_at): notifications and qualifying calls of the
-    customer strictly after the start. Only listings with a start date take part."""
+    customer strictly after the start. Only listings with a start date take part. Both kinds
+    of event are counted in one pass over their union."""
     starts = providers.select("customer_id", "product_started_at")
-    touches = count_events_after(starts, notifications.select("customer_id", "created_at"),
-                                 "customer_id", "product_started_at", "created_at", "touch_count")
-    qualifying = calls.where(qualifying_call(F.col("talk_duration"), cfg.call_min_seconds))
-    call_counts = count_events_after(starts, qualifying.select("customer_id", "created_at"),
-                                     "customer_id", "product_started_at", "created_at", "call_count")
-    return touches.join(call_counts, ["customer_id", "product_started_at"])
+    events = (notifications.select("customer_id", "created_at", F.lit(True).alias("_touch"))
+              .unionByName(calls.where(qualifying_call(F.col("talk_duration"), cfg.call_min_seconds))
+                           .select("customer_id", "created_at", F.lit(False).alias("_touch"))))
+    return count_events_after(starts, events, "customer_id", "product_started_at", "created_at",
+                              kinds={"touch_count": F.col("_touch"), "call_count": ~F.col("_touch")})
 
 
 def extract_potentials(tables, cfg: RunConfig = RunConfig()) -> DataFrame:

@@ -212,11 +212,9 @@ def stream_provider_contact_counts(spark: SparkSession, notes_dir: str, calls_di
     table = KeyedTable(spark, table_dir, ["customer_id", "product_started_at"], CONTACT_COUNTS_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        touches = count_events_after(starts, batch.where("_touch"), "customer_id",
-                                     "product_started_at", "created_at", "touch_count")
-        qualifying = count_events_after(starts, batch.where(~F.col("_touch")), "customer_id",
-                                        "product_started_at", "created_at", "call_count")
-        contribution = touches.join(qualifying, ["customer_id", "product_started_at"])
+        contribution = count_events_after(
+            starts, batch, "customer_id", "product_started_at", "created_at",
+            kinds={"touch_count": F.col("_touch"), "call_count": ~F.col("_touch")})
         table.upsert(contribution, batch_id + 1, _add_counts)
 
     _run(notes.unionByName(calls).writeStream.foreachBatch(merge), checkpoint_dir)
