@@ -192,10 +192,10 @@ def profile_correlations(df: DataFrame) -> DataFrame:
     structs = []
     for j, (a, b) in enumerate(pairs):
         n, sxx, syy, sxy = (F.col(f"_n{j}"), F.col(f"_xx{j}"), F.col(f"_yy{j}"), F.col(f"_xy{j}"))
-        r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-        r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+        defined = (n >= 2) & (sxx > 0) & (syy > 0)
+        r = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
         structs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                F.when(r.isNotNull(), r).alias("pearson_r"),
+                                r.alias("pearson_r"),
                                 F.coalesce(n, F.lit(0)).cast("long").alias("pairs")))
     return row.select(F.inline(F.array(*structs)))
 
