@@ -9,15 +9,15 @@ from pyspark.sql import types as T
 from segmentkit.sources.tables import list_folder
 
 # One CSV dialect for both directions: '"' quotes, '"' escapes (a quote inside a value is
-# doubled), UTF-8, and an empty quoted string that stays distinct from NULL.
+# doubled), UTF-8. NULL is written as \N and empty text as "", so the two stay apart after a
+# round trip (a text value of exactly \N would read back as NULL).
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
