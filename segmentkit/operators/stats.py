@@ -10,15 +10,16 @@ one task, which does not scale to billions of rows. Instead:
 
 1. one aggregate finds n and approximate values just below and above each target rank
    (``percentile_approx`` keeps a fixed-size summary per partition, merged on the reducer);
-2. a second aggregate counts the values below each bracket and checks that the bracket holds
-   both target ranks; a bracket that does not is widened to the whole range, so the answer
-   stays exact in every case;
-3. only the distinct values inside a bracket (a number bounded by the summary's accuracy, not
-   by n) are ranked in a window to read off v(i) and v(i+1).
+2. a second pass counts the values below each bracket and groups the distinct values inside
+   it (a number bounded by the summary's accuracy, not by n); a window over those reads off
+   v(i) and v(i+1). A bracket that turns out not to hold both target ranks is widened to the
+   whole range and ranked again, so the answer is exact in every case.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,79 +58,82 @@ def exact_quantiles(long_df: DataFrame, groups: list[str], group: str = "group",
     """Exact interpolated quantiles per group, plus ``present`` (n).
 
     Every group in ``groups`` gets one row, in that order; a group without values has NULL
-    quantiles and present 0.
+    quantiles and present 0. The statistics are computed when the function is called (two
+    passes over ``long_df``, rarely three); only a few numbers per group reach the driver.
     """
     spark = long_df.sparkSession
-    vals = long_df.select(F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")) \
-        .where(F.col("_v").isNotNull())
-    k = len(probs)
+    vals = long_df.select(F.col(group).cast("string").alias("_g"),
+                          F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     bounds = []
     for p in probs:
         bounds += [max(0.0, p - _MARGIN), min(1.0, p + _MARGIN)]
 
-    # 1. counts and approximate brackets (one row per group).
-    approx = vals.groupBy("_g").agg(
+    # 1. counts and approximate brackets: one small row per group.
+    summary = vals.groupBy("_g").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", F.array(*[F.lit(b) for b in bounds]), _ACCURACY).alias("_b"))
-    targets = [approx["_g"], approx["_n"]]
-    for j, p in enumerate(probs):
-        h = F.lit(float(p)) * (approx["_n"] - 1).cast("double")
-        lo_rank = F.floor(h)
-        targets += [h.alias(f"_h{j}"), lo_rank.alias(f"_klo{j}"),
-                    F.least(lo_rank + 1, approx["_n"] - 1).alias(f"_khi{j}"),
-                    approx["_b"][2 * j].alias(f"_lo{j}"), approx["_b"][2 * j + 1].alias(f"_hi{j}")]
-    approx = approx.select(*targets)
-
-    # 2. verify each bracket; widen it to the whole range when it misses a target rank.
-    joined = vals.join(F.broadcast(approx), "_g")
-    checks = []
-    for j in range(k):
-        checks += [F.count_if(F.col("_v") < F.col(f"_lo{j}")).alias(f"_below{j}"),
-                   F.count_if(F.col("_v") <= F.col(f"_hi{j}")).alias(f"_upto{j}")]
-    checked = joined.groupBy("_g").agg(*checks).join(approx, "_g")
-    fixed = [F.col("_g"), F.col("_n")]
-    for j in range(k):
-        lo_ok = F.col(f"_below{j}") <= F.col(f"_klo{j}")
-        hi_ok = F.col(f"_upto{j}") >= F.col(f"_khi{j}") + 1
-        fixed += [F.col(f"_h{j}"), F.col(f"_klo{j}"), F.col(f"_khi{j}"),
-                  F.when(lo_ok, F.col(f"_lo{j}")).alias(f"_lo{j}"),
-                  F.when(lo_ok, F.col(f"_below{j}")).otherwise(F.lit(0)).alias(f"_below{j}"),
-                  F.when(hi_ok, F.col(f"_hi{j}")).alias(f"_hi{j}")]
-    brackets = checked.select(*fixed)
-
-    # 3. distinct values inside each bracket, ranked.
-    inside = []
-    for j in range(k):
-        cond = ((F.col(f"_lo{j}").isNull() | (F.col("_v") >= F.col(f"_lo{j}")))
-                & (F.col(f"_hi{j}").isNull() | (F.col("_v") <= F.col(f"_hi{j}"))))
-        inside.append(F.when(cond, F.lit(j)))
-    tagged = (vals.join(F.broadcast(brackets.select("_g", *[f"_lo{j}" for j in range(k)],
-                                                    *[f"_hi{j}" for j in range(k)])), "_g")
-              .select("_g", "_v", F.explode(F.filter(F.array(*inside), lambda x: x.isNotNull()))
-                      .alias("_j"))
-              .groupBy("_g", "_j", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    meta = brackets.select("_g", F.explode(F.array(*[
-        F.struct(F.lit(j).alias("_j"), F.col(f"_h{j}").alias("_h"), F.col(f"_klo{j}").alias("_klo"),
-                 F.col(f"_khi{j}").alias("_khi"), F.col(f"_below{j}").alias("_below"))
-        for j in range(k)])).alias("_m")).select("_g", "_m.*")
-    order = Window.partitionBy("_g", "_j").orderBy("_v").rowsBetween(Window.unboundedPreceding,
-                                                                     Window.currentRow)
-    ranked = (tagged.join(F.broadcast(meta), ["_g", "_j"])
-              .withColumn("_cum", F.col("_below") + F.sum("_c").over(order)))
-    picked = ranked.groupBy("_g", "_j").agg(
-        F.min(F.when(F.col("_cum") >= F.col("_klo") + 1, F.col("_v"))).alias("_vlo"),
-        F.min(F.when(F.col("_cum") >= F.col("_khi") + 1, F.col("_v"))).alias("_vhi"),
-        F.first("_h").alias("_h"), F.first("_klo").alias("_klo"))
-    interp = (F.col("_vlo") + (F.col("_h") - F.col("_klo")) * (F.col("_vhi") - F.col("_vlo")))
-    per_prob = picked.select("_g", "_j", F.when(F.col("_h") == F.col("_klo"), F.col("_vlo"))
-                             .otherwise(interp).alias("_q"))
-    wide = per_prob.groupBy("_g").agg(*[F.max(F.when(F.col("_j") == j, F.col("_q"))).alias(names[j])
-                                        for j in range(k)])
-    return (_group_frame(spark, groups, group)
-            .join(wide.withColumnRenamed("_g", group), group, "left")
-            .join(approx.select(F.col("_g").alias(group), F.col("_n")), group, "left")
-            .select(group, *names, F.coalesce(F.col("_n"), F.lit(0)).alias("present"), "_order")
-            .orderBy("_order").drop("_order"))
+        F.percentile_approx("_v", F.array(*[F.lit(b) for b in bounds]), _ACCURACY).alias("_b")).collect()
+    targets = {}
+    for row in summary:
+        n = int(row["_n"])
+        for j, p in enumerate(probs):
+            h = float(p) * float(n - 1)
+            k_lo = int(math.floor(h))
+            targets[(row["_g"], j)] = dict(n=n, h=h, k_lo=k_lo, k_hi=min(k_lo + 1, n - 1),
+                                           lo=row["_b"][2 * j], hi=row["_b"][2 * j + 1])
+
+    # 2. rank the distinct values inside each bracket; widen a bracket that misses its ranks.
+    picked = _pick(spark, vals, targets)
+    missed = {key: dict(t, lo=None, hi=None) for key, t in targets.items()
+              if not picked[key]["ok"]}
+    if missed:
+        picked.update(_pick(spark, vals, missed))
+
+    out = []
+    for g in groups:
+        qs, n = [], 0
+        for j in range(len(probs)):
+            t = targets.get((g, j))
+            if t is None:
+                qs.append(None)
+                continue
+            n = t["n"]
+            v_lo, v_hi = picked[(g, j)]["v_lo"], picked[(g, j)]["v_hi"]
+            qs.append(v_lo if t["h"] == t["k_lo"] else v_lo + (t["h"] - t["k_lo"]) * (v_hi - v_lo))
+        out.append((g, *qs, n))
+    schema = f"{group} string, " + ", ".join(f"{nm} double" for nm in names) + ", present long"
+    return spark.createDataFrame(out, schema)
+
+
+def _pick(spark: SparkSession, vals: DataFrame, targets: dict) -> dict:
+    """For each (group, j) target: the values at ranks k_lo and k_hi, found among the distinct
+    values inside the bracket [lo, hi] (NULL bounds are open), and whether the bracket held
+    both ranks."""
+    rows = [(g, j, t["lo"], t["hi"], t["k_lo"], t["k_hi"]) for (g, j), t in targets.items()]
+    spec = spark.createDataFrame(rows, "_g string, _j int, _lo double, _hi double, _klo long, _khi long")
+    below = F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))
+    inside = ~below & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
+    tagged = (vals.join(F.broadcast(spec), "_g")
+              .where(below | inside)
+              .select("_g", "_j", F.when(inside, F.col("_v")).alias("_key"))
+              .groupBy("_g", "_j", "_key").agg(F.count(F.lit(1)).alias("_c")))
+    below_counts = tagged.where(F.col("_key").isNull()).select("_g", "_j", F.col("_c").alias("_below"))
+    order = Window.partitionBy("_g", "_j").orderBy("_key").rowsBetween(Window.unboundedPreceding,
+                                                                       Window.currentRow)
+    ranked = (tagged.where(F.col("_key").isNotNull())
+              .join(below_counts, ["_g", "_j"], "left")
+              .join(F.broadcast(spec.select("_g", "_j", "_klo", "_khi")), ["_g", "_j"])
+              .withColumn("_cum", F.coalesce("_below", F.lit(0)) + F.sum("_c").over(order)))
+    found = ranked.groupBy("_g", "_j").agg(
+        F.min(F.when(F.col("_cum") >= F.col("_klo") + 1, F.col("_key"))).alias("_vlo"),
+        F.min(F.when(F.col("_cum") >= F.col("_khi") + 1, F.col("_key"))).alias("_vhi"),
+        F.max("_cum").alias("_upto"), F.first("_below").alias("_below"),
+        F.first("_klo").alias("_klo"), F.first("_khi").alias("_khi")).collect()
+    out = {key: {"ok": False, "v_lo": None, "v_hi": None} for key in targets}
+    for r in found:
+        below_n = r["_below"] or 0
+        ok = below_n <= r["_klo"] and r["_upto"] >= r["_khi"] + 1
+        out[(r["_g"], r["_j"])] = {"ok": ok, "v_lo": r["_vlo"], "v_hi": r["_vhi"]}
+    return out
 
 
 def approx_quantiles(long_df: DataFrame, groups: list[str], group: str = "group",

@@ -66,8 +66,9 @@ def store_extracts(spark: SparkSession, tables, cfg: RunConfig, out: str) -> Ext
 def store_scores(spark: SparkSession, ex: Extracts, cfg: RunConfig, out: str,
                  recency: str = "table", approximate: bool = False,
                  name: str = "rfm_segmentation") -> DataFrame:
-    scores = scoring.score_providers(ex.potentials, ex.payment, ex.satisfaction, cfg,
-                                     recency=recency, approximate=approximate)
+    scores = scoring.score_providers(
+        ex.potentials, ex.payment, ex.satisfaction, cfg, recency=recency, approximate=approximate,
+        stage=lambda measures: _stored(spark, measures, f"{out}/{name}_measures", None))
     return _stored(spark, scores, f"{out}/{name}", SCORES_SCHEMA)
 
 

@@ -192,9 +192,16 @@ def listing_measures(potentials: DataFrame, cfg: RunConfig = RunConfig(),
 
 def score_providers(potentials: DataFrame, payment: DataFrame, satisfaction: DataFrame,
                     cfg: RunConfig = RunConfig(), recency: str = "table",
-                    approximate: bool = False) -> DataFrame:
-    """Quartile scores of every eligible listing (the rfm_segmentation table)."""
+                    approximate: bool = False, stage=None) -> DataFrame:
+    """Quartile scores of every eligible listing (the rfm_segmentation table).
+
+    ``stage``, when given, stores the per-listing measures and returns them read back; the
+    cut points and the scores then read the stored measures instead of recomputing the
+    normalisation behind them.
+    """
     scored = listing_measures(potentials, cfg, recency)
+    if stage is not None:
+        scored = stage(scored)
     cuts = measure_cut_points(scored, approximate=approximate)
     ranked = apply_cut_points(scored, cuts)
     return attach_statuses(ranked, payment, satisfaction).select(*SCORE_COLUMNS)
