@@ -48,25 +48,27 @@ def customer_lookups(agreements: DataFrame | None, notifications: DataFrame, cal
     * ``last_call``: created_at of the highest-id call longer than ``call_min_seconds``.
     * ``last_seen_at``: the latest non-NULL login of the customer's users.
 
-    All four come from a single shuffle: the inputs are tagged, unioned and reduced with
-    ``max`` over (id, value) structs, which is partially aggregated on the map side.
+    All four come from a single shuffle: the inputs are unioned into separate columns and
+    reduced with ``max_by(value, id)`` (rows of the other inputs have no id there and are
+    skipped). The buffers are fixed-width, so the aggregation is hash-based and partially
+    aggregated on the map side.
     """
     parts = [
-        notifications.select("customer_id",
-                             F.struct("id", "created_at").alias("_touch")),
+        notifications.select("customer_id", F.col("id").alias("_touch_id"),
+                             F.col("created_at").alias("_touch")),
         calls.where(qualifying_call(F.col("talk_duration"), call_min_seconds))
-        .select("customer_id", F.struct("id", "created_at").alias("_call")),
+        .select("customer_id", F.col("id").alias("_call_id"), F.col("created_at").alias("_call")),
         users.select("customer_id", F.col("last_seen_at").alias("_seen")),
     ]
     outputs = [
-        F.max("_touch").getField("created_at").alias("last_touch"),
-        F.max("_call").getField("created_at").alias("last_call"),
+        F.max_by("_touch", "_touch_id").alias("last_touch"),
+        F.max_by("_call", "_call_id").alias("last_call"),
         F.max("_seen").alias("last_seen_at"),
     ]
     if agreements is not None:
         parts.insert(0, agreements.where(active_status(F.col("status")))
-                     .select("customer_id", F.struct("id", "price").alias("_price")))
-        outputs.insert(0, F.max("_price").getField("price").alias("current_products_price"))
+                     .select("customer_id", F.col("id").alias("_price_id"), F.col("price").alias("_price")))
+        outputs.insert(0, F.max_by("_price", "_price_id").alias("current_products_price"))
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part, allowMissingColumns=True)
