@@ -94,3 +94,16 @@ def heavy_keys(df: DataFrame, key: str, report_share: float = 0.0075, out: str =
     return (counts.crossJoin(F.broadcast(total))
             .where(F.col(out) > F.col("_n") * F.lit(float(report_share)))
             .select(key, F.col(out).cast("long").alias(out)))
+
+
+def customer_rollup(segments: DataFrame, tiers) -> DataFrame:
+    """One row per customer: its scored listings, how many sit in each tier, its best score
+    sum and the tier of that sum. ``tiers`` are the (low, high, name) bands of the run."""
+    from segmentkit.functions import label_tier
+
+    counts = [F.count_if(F.col("RFMScore_cat") == name).cast("long").alias(f"tier_{i + 1}")
+              for i, (_, _, name) in enumerate(tiers)]
+    out = segments.groupBy("customer_id").agg(
+        F.count(F.lit(1)).cast("long").alias("listings"), *counts,
+        F.max("RFMScore_numb").cast("int").alias("best_score_sum"))
+    return out.withColumn("best_tier", label_tier(F.col("best_score_sum"), tiers))

@@ -452,3 +452,33 @@ def merge_payment_extract(spark: SparkSession, source_dir: str, table, version:
     fresh = extracts.extract_payment(SourceTables(spark, source_dir), cfg)
     stored, _ = table.merge_snapshot(fresh, version)
     return stored
+
+
+def run_customer_segment_rollup(spark: SparkSession, source_dir: str,
+                                cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Per customer: listings per tier, best score sum and its tier."""
+    return reports.customer_rollup(segments_for(spark, source_dir, cfg), cfg.tiers)
+
+
+def cut_point_drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Per measure: the cut points of two runs side by side and their change."""
+    a = earlier.select("measure", *[F.col(q).alias(f"{q}_from") for q in ("q25", "q50", "q75")],
+                       F.col("present").alias("present_from"))
+    b = later.select("measure", *[F.col(q).alias(f"{q}_to") for q in ("q25", "q50", "q75")],
+                     F.col("present").alias("present_to"))
+    return a.join(b, "measure", "full").select(
+        "measure", "q25_from", "q25_to", (F.col("q25_to") - F.col("q25_from")).alias("q25_change"),
+        "q50_from", "q50_to", (F.col("q50_to") - F.col("q50_from")).alias("q50_change"),
+        "q75_from", "q75_to", (F.col("q75_to") - F.col("q75_from")).alias("q75_change"),
+        "present_from", "present_to")
+
+
+def run_segment_cut_point_drift(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT,
+                                earlier: str = "2024-04-15") -> DataFrame:
+    """How far the exact quartile cut points moved between an earlier run date and
+    ``cfg.as_of``; scores of different dates are on different scales, and this shows how much."""
+    cuts = []
+    for day_cfg in (cfg.at(earlier), cfg):
+        pot = _potentials_only(spark, source_dir, day_cfg)
+        cuts.append(scoring.measure_cut_points(scoring.listing_measures(pot, day_cfg)))
+    return cut_point_drift(cuts[0], cuts[1])

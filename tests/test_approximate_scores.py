@@ -33,3 +33,18 @@ def test_approx_scores_follow_their_cut_points(spark, sf_mid):
     same = (approx.sort_values(["provider_id", "customer_id", "Recency", "Monetary"]).RFMScore.to_numpy()
             == exact.sort_values(["provider_id", "customer_id", "Recency", "Monetary"]).RFMScore.to_numpy())
     assert same.mean() > 0.9
+
+
+def test_cut_point_drift_lines_up_two_run_dates(spark, sf_mid):
+    from segmentkit.config import RunConfig
+
+    drift = {r.measure: r for r in runs.run_segment_cut_point_drift(spark, sf_mid).collect()}
+    for day, suffix in (("2024-04-15", "from"), ("2024-07-15", "to")):
+        cfg = RunConfig().at(day)
+        pot = runs.run_extract_potentials(spark, sf_mid, cfg)
+        for r in scoring.measure_cut_points(scoring.listing_measures(pot, cfg)).collect():
+            assert getattr(drift[r.measure], f"q50_{suffix}") == r.q50
+            assert getattr(drift[r.measure], f"present_{suffix}") == r.present
+    for r in drift.values():
+        if r.q50_from is not None and r.q50_to is not None:
+            assert r.q50_change == r.q50_to - r.q50_from
