@@ -77,14 +77,15 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: an estimate of the distinct non-NULL values (HyperLogLog++, relative
-    standard deviation ``rsd``). One pass; only fixed-size sketches are shuffled."""
+    standard deviation ``rsd``). One pass over the stacked columns; only one fixed-size sketch
+    per column and partition is shuffled."""
     spark = df.sparkSession
     names = df.columns
-    row = df.agg(*[F.approx_count_distinct(_as_text(df, n), rsd).alias(f"_d{i}")
-                   for i, n in enumerate(names)])
-    stacked = row.select(F.inline(F.array(*[
-        F.struct(F.lit(n).alias("column_name"), F.col(f"_d{i}").cast("long").alias("approx_distinct"))
-        for i, n in enumerate(names)])))
+    counted = _stack_text(df, names).groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("long").alias("approx_distinct"))
+    stacked = spark.createDataFrame([(n,) for n in names], "column_name string") \
+        .join(counted, "column_name", "left") \
+        .select("column_name", F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct"))
     return _ordered(spark, names, stacked)
 
 
@@ -97,24 +98,16 @@ def profile_numeric(df: DataFrame) -> DataFrame:
         return spark.createDataFrame([], "column_name string, min_value double, q25 double, "
                                          "q50 double, q75 double, max_value double, mean double, "
                                          "stddev double, skewness double, kurtosis double, zeros long")
-    aggs = []
-    for i, n in enumerate(names):
-        x = F.col(n).cast("double")
-        aggs += [F.min(x).alias(f"_min{i}"), F.max(x).alias(f"_max{i}"), F.avg(x).alias(f"_mean{i}"),
-                 F.stddev_samp(x).alias(f"_sd{i}"), F.skewness(x).alias(f"_sk{i}"),
-                 F.kurtosis(x).alias(f"_ku{i}"), F.count_if(x == 0).alias(f"_z{i}")]
-    row = df.agg(*aggs)
-    moments = row.select(F.inline(F.array(*[
-        F.struct(F.lit(n).alias("column_name"), F.col(f"_min{i}").alias("min_value"),
-                 F.col(f"_max{i}").alias("max_value"), F.col(f"_mean{i}").alias("mean"),
-                 F.col(f"_sd{i}").alias("stddev"), F.col(f"_sk{i}").alias("skewness"),
-                 F.col(f"_ku{i}").alias("kurtosis"), F.col(f"_z{i}").cast("long").alias("zeros"))
-        for i, n in enumerate(names)])))
-    quartiles = exact_quantiles(to_long(df, names, "column_name", "value"), names,
-                                group="column_name", value="value").drop("present")
-    return _ordered(spark, names, moments.join(quartiles, "column_name")).select(
+    long_df = to_long(df, names, "column_name", "value")
+    x = F.col("value")
+    moments = long_df.groupBy("column_name").agg(
+        F.min(x).alias("min_value"), F.max(x).alias("max_value"), F.avg(x).alias("mean"),
+        F.stddev_samp(x).alias("stddev"), F.skewness(x).alias("skewness"),
+        F.kurtosis(x).alias("kurtosis"), F.count_if(x == 0).cast("long").alias("zeros"))
+    quartiles = exact_quantiles(long_df, names, group="column_name", value="value").drop("present")
+    return _ordered(spark, names, quartiles.join(moments, "column_name", "left")).select(
         "column_name", "min_value", "q25", "q50", "q75", "max_value", "mean", "stddev",
-        "skewness", "kurtosis", "zeros")
+        "skewness", "kurtosis", F.coalesce("zeros", F.lit(0)).cast("long").alias("zeros"))
 
 
 def profile_top_values(df: DataFrame, k: int = 10) -> DataFrame:
@@ -176,28 +169,30 @@ def profile_histogram(df: DataFrame, bins: int = 10) -> DataFrame:
 
 def profile_correlations(df: DataFrame) -> DataFrame:
     """Pearson's r for every unordered pair of bigint and double columns, over rows where both
-    are present, from co-moments in one aggregation pass; NULL for fewer than two rows or a
-    constant column."""
+    are present; NULL for fewer than two rows or a constant column.
+
+    The column pairs are stacked inside the scan and the co-moments are aggregated per pair,
+    partially on the map side, so the shuffle carries one small row per pair and partition.
+    """
     names = measure_columns(df)
     spark = df.sparkSession
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
     if not pairs:
         return spark.createDataFrame([], "column_a string, column_b string, pearson_r double, pairs long")
-    aggs = []
-    for j, (a, b) in enumerate(pairs):
-        y, x = F.col(b).cast("double"), F.col(a).cast("double")
-        aggs += [F.regr_sxx(y, x).alias(f"_xx{j}"), F.regr_syy(y, x).alias(f"_yy{j}"),
-                 F.regr_sxy(y, x).alias(f"_xy{j}"), F.regr_count(y, x).alias(f"_n{j}")]
-    row = df.agg(*aggs)
-    structs = []
-    for j, (a, b) in enumerate(pairs):
-        n, sxx, syy, sxy = (F.col(f"_n{j}"), F.col(f"_xx{j}"), F.col(f"_yy{j}"), F.col(f"_xy{j}"))
-        defined = (n >= 2) & (sxx > 0) & (syy > 0)
-        r = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
-        structs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                r.alias("pearson_r"),
-                                F.coalesce(n, F.lit(0)).cast("long").alias("pairs")))
-    return row.select(F.inline(F.array(*structs)))
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(j).alias("_p"), F.col(a).cast("double").alias("_x"), F.col(b).cast("double").alias("_y"))
+        for j, (a, b) in enumerate(pairs)])).alias("_kv")).select("_kv.*")
+    moments = stacked.groupBy("_p").agg(
+        F.regr_sxx("_y", "_x").alias("_sxx"), F.regr_syy("_y", "_x").alias("_syy"),
+        F.regr_sxy("_y", "_x").alias("_sxy"), F.regr_count("_y", "_x").alias("_n"))
+    grid = spark.createDataFrame([(j, a, b) for j, (a, b) in enumerate(pairs)],
+                                 "_p int, column_a string, column_b string")
+    n, sxx, syy, sxy = F.col("_n"), F.col("_sxx"), F.col("_syy"), F.col("_sxy")
+    defined = (n >= 2) & (sxx > 0) & (syy > 0)
+    r = F.when(defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
+    return (grid.join(moments, "_p", "left").orderBy("_p")
+            .select("column_a", "column_b", r.alias("pearson_r"),
+                    F.coalesce(n, F.lit(0)).cast("long").alias("pairs")))
 
 
 def profile_correlation_ratios(df: DataFrame) -> DataFrame:
