@@ -112,26 +112,27 @@ def _pick(spark: SparkSession, vals: DataFrame, targets: dict) -> dict:
     spec = spark.createDataFrame(rows, "_g string, _j int, _lo double, _hi double, _klo long, _khi long")
     below = F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))
     inside = ~below & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
+    # Values below the bracket collapse into one row with a NULL key, which sorts first, so a
+    # running sum over the keys counts every value up to and including the current one.
     tagged = (vals.join(F.broadcast(spec), "_g")
               .where(below | inside)
-              .select("_g", "_j", F.when(inside, F.col("_v")).alias("_key"))
-              .groupBy("_g", "_j", "_key").agg(F.count(F.lit(1)).alias("_c")))
-    below_counts = tagged.where(F.col("_key").isNull()).select("_g", "_j", F.col("_c").alias("_below"))
-    order = Window.partitionBy("_g", "_j").orderBy("_key").rowsBetween(Window.unboundedPreceding,
-                                                                       Window.currentRow)
-    ranked = (tagged.where(F.col("_key").isNotNull())
-              .join(below_counts, ["_g", "_j"], "left")
-              .join(F.broadcast(spec.select("_g", "_j", "_klo", "_khi")), ["_g", "_j"])
-              .withColumn("_cum", F.coalesce("_below", F.lit(0)) + F.sum("_c").over(order)))
-    found = ranked.groupBy("_g", "_j").agg(
-        F.min(F.when(F.col("_cum") >= F.col("_klo") + 1, F.col("_key"))).alias("_vlo"),
-        F.min(F.when(F.col("_cum") >= F.col("_khi") + 1, F.col("_key"))).alias("_vhi"),
-        F.max("_cum").alias("_upto"), F.first("_below").alias("_below"),
-        F.first("_klo").alias("_klo"), F.first("_khi").alias("_khi")).collect()
-    out = {key: {"ok": False, "v_lo": None, "v_hi": None} for key in targets}
+              .groupBy("_g", "_j", "_klo", "_khi", F.when(inside, F.col("_v")).alias("_key"))
+              .agg(F.count(F.lit(1)).alias("_c")))
+    order = Window.partitionBy("_g", "_j").orderBy(F.col("_key").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    key = F.col("_key")
+    found = (tagged.withColumn("_cum", F.sum("_c").over(order))
+             .groupBy("_g", "_j").agg(
+                 F.min(F.when(key.isNotNull() & (F.col("_cum") >= F.col("_klo") + 1), key)).alias("_vlo"),
+                 F.min(F.when(key.isNotNull() & (F.col("_cum") >= F.col("_khi") + 1), key)).alias("_vhi"),
+                 F.max("_cum").alias("_upto"),
+                 F.max(F.when(key.isNull(), F.col("_c"))).alias("_below"),
+                 F.first("_klo").alias("_klo"), F.first("_khi").alias("_khi"))
+             .collect())
+    out = {k: {"ok": False, "v_lo": None, "v_hi": None} for k in targets}
     for r in found:
         below_n = r["_below"] or 0
-        ok = below_n <= r["_klo"] and r["_upto"] >= r["_khi"] + 1
+        ok = below_n <= r["_klo"] and r["_upto"] >= r["_khi"] + 1 and r["_vlo"] is not None
         out[(r["_g"], r["_j"])] = {"ok": ok, "v_lo": r["_vlo"], "v_hi": r["_vhi"]}
     return out
 

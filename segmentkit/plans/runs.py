@@ -58,9 +58,18 @@ def store_satisfaction(spark, tables, cfg, out) -> DataFrame:
 
 def store_extracts(spark: SparkSession, tables, cfg: RunConfig, out: str) -> Extracts:
     """Run the three extracts for ``cfg.as_of`` and store them under ``out``, replacing
-    earlier results of the same name."""
-    return Extracts(store_potentials(spark, tables, cfg, out), store_payment(spark, tables, cfg, out),
-                    store_satisfaction(spark, tables, cfg, out))
+    earlier results of the same name.
+
+    The three are independent, so their Spark jobs are submitted together from three threads;
+    the scheduler interleaves their many small stages instead of running them one after the
+    other.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    steps = (store_potentials, store_payment, store_satisfaction)
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step, spark, tables, cfg, out) for step in steps]
+        return Extracts(*[f.result() for f in futures])
 
 
 def store_scores(spark: SparkSession, ex: Extracts, cfg: RunConfig, out: str,
@@ -167,17 +176,21 @@ def run_recency_factor(spark: SparkSession, source_dir: str, cfg: RunConfig = DE
     return scoring.recency_factor(scoring.eligible_listings(_potentials_only(spark, source_dir, cfg), cfg))
 
 
+def _stored_measures(spark, source_dir, cfg):
+    out = scratch_path(spark, "measures")
+    potentials = store_potentials(spark, SourceTables(spark, source_dir), cfg, out)
+    return _stored(spark, scoring.listing_measures(potentials, cfg), f"{out}/measures", None)
+
+
 def run_measure_cut_points(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Exact quartile cut points of the three measures."""
-    scored = scoring.listing_measures(_potentials_only(spark, source_dir, cfg), cfg)
-    return scoring.measure_cut_points(scored)
+    return scoring.measure_cut_points(_stored_measures(spark, source_dir, cfg))
 
 
 def run_approx_measure_cut_points(spark: SparkSession, source_dir: str,
                                   cfg: RunConfig = DEFAULT) -> DataFrame:
     """Approximate quartile cut points (rank error at most 0.001 n)."""
-    scored = scoring.listing_measures(_potentials_only(spark, source_dir, cfg), cfg)
-    return scoring.measure_cut_points(scored, approximate=True)
+    return scoring.measure_cut_points(_stored_measures(spark, source_dir, cfg), approximate=True)
 
 
 def run_label_segments(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
