@@ -10,19 +10,23 @@ scores) without recomputing the joins behind them.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentkit.config import RunConfig
-from segmentkit.plans import checks, extracts, reports, scoring
+from segmentkit.operators.graph import connected_groups
 from segmentkit.operators.lookups import current_price, customer_lookups
-from segmentkit.sources.files import write_csv, read_csv, write_table
+from segmentkit.plans import checks, extracts, reports, scoring
+from segmentkit.plans.models import customer_lapse_features, kmeans_segments, lapse_propensity
+from segmentkit.sources import jdbc
+from segmentkit.sources.files import read_csv, write_csv, write_table
 from segmentkit.sources.history import HistoryTable
 from segmentkit.sources.schemas import (PAYMENT_SCHEMA, POTENTIALS_SCHEMA, SATISFACTION_SCHEMA,
-                                        SCORES_SCHEMA, SEGMENTS_SCHEMA)
-from segmentkit.sources.tables import SourceTables, scratch_path
+                                        SCORES_SCHEMA, SEGMENTS_SCHEMA, SOURCE_SCHEMAS)
+from segmentkit.sources.tables import FrameTables, SourceTables, scratch_path, shared_dir
 
 DEFAULT = RunConfig()
 
@@ -64,8 +68,6 @@ def store_extracts(spark: SparkSession, tables, cfg: RunConfig, out: str) -> Ext
     the scheduler interleaves their many small stages instead of running them one after the
     other.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     steps = (store_potentials, store_payment, store_satisfaction)
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = [pool.submit(step, spark, tables, cfg, out) for step in steps]
@@ -375,9 +377,6 @@ def run_check_source_keys(spark: SparkSession, source_dir: str, cfg: RunConfig =
 def run_customer_account_groups(spark: SparkSession, source_dir: str,
                                 cfg: RunConfig = DEFAULT) -> DataFrame:
     """Customers linked through shared listings, grouped into connected account groups."""
-    from segmentkit.operators.graph import connected_groups
-    from segmentkit.sources.tables import shared_dir
-
     shared_dir(spark)
     t = SourceTables(spark, source_dir)
     members = t["providers"].select("customer_id", "provider_id").unionByName(
@@ -394,8 +393,6 @@ def run_approx_top_call_customers(spark: SparkSession, source_dir: str,
 def run_kmeans_provider_segments(spark: SparkSession, source_dir: str,
                                  cfg: RunConfig = DEFAULT) -> DataFrame:
     """K-means segments of eligible listings on their normalised measures."""
-    from segmentkit.plans.models import kmeans_segments
-
     scored = scoring.listing_measures(_potentials_only(spark, source_dir, cfg), cfg)
     return kmeans_segments(scored, k=4)
 
@@ -403,8 +400,6 @@ def run_kmeans_provider_segments(spark: SparkSession, source_dir: str,
 def run_agreement_lapse_propensity(spark: SparkSession, source_dir: str,
                                    cfg: RunConfig = DEFAULT) -> DataFrame:
     """Per-customer probability that the agreements lapse."""
-    from segmentkit.plans.models import customer_lapse_features, lapse_propensity
-
     t = SourceTables(spark, source_dir)
     out = scratch_path(spark, "lapse")
     potentials = store_potentials(spark, t, cfg, out)
@@ -420,8 +415,6 @@ def run_agreement_lapse_propensity(spark: SparkSession, source_dir: str,
 def publish_snapshot_jdbc(segments: DataFrame, url: str, table: str,
                           properties: dict | None = None) -> None:
     """Append a dated snapshot to a database history table, creating it on first write."""
-    from segmentkit.sources import jdbc
-
     jdbc.create_table(segments, url, table, properties)
     jdbc.append(segments, url, table, properties)
 
@@ -429,8 +422,6 @@ def publish_snapshot_jdbc(segments: DataFrame, url: str, table: str,
 def read_history_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
                       num_partitions: int = 4) -> DataFrame:
     """The database history table read back with the segment schema."""
-    from segmentkit.sources import jdbc
-
     df = jdbc.read_table(spark, url, table, "provider_id", num_partitions, properties)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SEGMENTS_SCHEMA.fields])
 
@@ -441,15 +432,10 @@ def extract_payment_over_jdbc(spark: SparkSession, url: str, cfg: RunConfig = DE
     """The payment extract over source tables read from a database. Each table is read in
     ``num_partitions`` id ranges in parallel; the filters on soft deletes, due date and
     customer reach the database inside every range query."""
-    from segmentkit.sources import jdbc
-
     names = {"customer_payments": "customer_payments", "payments": "payments",
              "customer_agreements": "customer_agreements"}
     names.update(table_names or {})
     keys = {"customer_payments": "payment_id", "payments": "id", "customer_agreements": "id"}
-    from segmentkit.sources.schemas import SOURCE_SCHEMAS
-    from segmentkit.sources.tables import FrameTables
-
     frames = {}
     for name, table in names.items():
         df = jdbc.read_table(spark, url, table, keys[name], num_partitions, properties)

@@ -13,6 +13,7 @@ from segmentkit.sources.schemas import (PAYMENT_SCHEMA, POTENTIALS_SCHEMA, SATIS
 
 AS_OF = RunConfig().at("2024-01-31")
 T = dt.datetime
+# Made-up listings of a worked example (not real accounts).
 # provider, customer, is_promotion, price, membership, budget, gap, content, contact, last_touch
 EXAMPLE = [
     (1, 10, 0, 100.0, 1, None, 40.0, 0, 0, T(2024, 1, 28, 10)),
