@@ -7,6 +7,8 @@ stored rows, so the report and the quarantine always agree.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,14 +65,18 @@ def key_checks(tables) -> list[tuple[str, str, DataFrame]]:
 def check_source_keys(spark: SparkSession, tables, quarantine_dir: str) -> DataFrame:
     """One row per check (table_name, check_name, failing_rows), 0 when nothing fails; the
     failing rows of each check are stored at ``<quarantine_dir>/<check_name>``."""
-    reports = []
-    for table, check, failing in key_checks(tables):
+    def quarantine(item):
+        table, check, failing = item
         path = f"{quarantine_dir}/{check}"
         write_table(failing, path)
         stored = spark.read.schema(failing.schema).parquet(path)
-        reports.append(stored.agg(F.count(F.lit(1)).cast("long").alias("failing_rows"))
-                       .select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
-                               "failing_rows"))
+        return (stored.agg(F.count(F.lit(1)).cast("long").alias("failing_rows"))
+                .select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
+                        "failing_rows"))
+
+    # The checks are independent jobs; submitting them together lets the scheduler overlap them.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        reports = list(pool.map(quarantine, key_checks(tables)))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

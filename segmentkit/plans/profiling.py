@@ -3,6 +3,8 @@ produces."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentkit.config import RunConfig
@@ -60,13 +62,19 @@ def run_approx_profile_distinct(spark: SparkSession, source_dir: str) -> DataFra
 def profile_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
     """One summary row per named table; the column and numeric profiles of each table are
     stored under ``out/<table>/columns`` and ``out/<table>/numeric``."""
-    rows = None
-    for name, df in tables.items():
+    def store(item):
+        name, df = item
         write_table(profile.profile_columns(df), f"{out}/{name}/columns")
         write_table(profile.profile_numeric(df), f"{out}/{name}/numeric")
-        row = profile.profile_table(df, name)
-        rows = row if rows is None else rows.unionByName(row)
-    return rows
+        return profile.profile_table(df, name)
+
+    # Each table's profiles are independent jobs, submitted together.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(store, tables.items()))
+    out_rows = rows[0]
+    for row in rows[1:]:
+        out_rows = out_rows.unionByName(row)
+    return out_rows
 
 
 def run_profile_extract_tables(spark: SparkSession, source_dir: str,
