@@ -86,3 +86,23 @@ def test_database_history_and_partitioned_reads(spark):
     jdbc.truncate(spark, df, url, "segments")
     assert jdbc.table_exists(spark, url, "segments")
     assert runs.read_history_jdbc(spark, url, "segments").count() == 0
+
+
+def test_sql_folder_results_are_stored_under_their_file_names(spark, sf_mid):
+    from segmentkit.sources.files import run_sql_folder
+
+    config = spark.read.schema(SOURCE_SCHEMAS["config"]).parquet(os.path.join(sf_mid, "config.parquet"))
+    config.createOrReplaceTempView("config_codes_for_test")
+    folder = tempfile.mkdtemp()
+    with open(os.path.join(folder, "codes.sql"), "w", encoding="utf-8") as fh:
+        fh.write("SELECT item_id, value FROM config_codes_for_test WHERE item_type = :kind;\n")
+    with open(os.path.join(folder, "kinds.sql"), "w", encoding="utf-8") as fh:
+        fh.write("SELECT DISTINCT item_type FROM config_codes_for_test")
+    with open(os.path.join(folder, "readme.txt"), "w", encoding="utf-8") as fh:
+        fh.write("not a statement")
+    out = os.path.join(tempfile.mkdtemp(), "out")
+    results = run_sql_folder(spark, folder, out, {"kind": "satisfaction_status"})
+    assert sorted(results) == ["codes", "kinds"]
+    assert results["codes"].count() == config.where("item_type = 'satisfaction_status'").count()
+    results = run_sql_folder(spark, folder, out, {"kind": "city"})
+    assert results["codes"].count() == config.where("item_type = 'city'").count()
