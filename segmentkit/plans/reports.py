@@ -107,3 +107,15 @@ def customer_rollup(segments: DataFrame, tiers) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("listings"), *counts,
         F.max("RFMScore_numb").cast("int").alias("best_score_sum"))
     return out.withColumn("best_tier", label_tier(F.col("best_score_sum"), tiers))
+
+
+def satisfaction_trend_by_tier(satisfaction: DataFrame, segments: DataFrame) -> DataFrame:
+    """Ratings per tier and calendar month: each rating joins the distinct (listing, customer,
+    tier) triples of the segments (NULL keys never match); ``ratings`` counts them and
+    ``mean_rating`` averages their codes."""
+    tiers = segments.select("provider_id", "customer_id", "RFMScore_cat").distinct()
+    rated = satisfaction.select("provider_id", "customer_id", "satisfaction_date", "value_id") \
+        .join(tiers, ["provider_id", "customer_id"])
+    return rated.groupBy("RFMScore_cat", F.trunc(F.col("satisfaction_date").cast("date"), "month").alias("month")) \
+        .agg(F.count(F.lit(1)).cast("long").alias("ratings"),
+             F.avg(F.col("value_id").cast("double")).alias("mean_rating"))

@@ -481,3 +481,12 @@ def run_segment_cut_point_drift(spark: SparkSession, source_dir: str, cfg: RunCo
         pot = _potentials_only(spark, source_dir, day_cfg)
         cuts.append(scoring.measure_cut_points(scoring.listing_measures(pot, day_cfg)))
     return cut_point_drift(cuts[0], cuts[1])
+
+
+def run_satisfaction_trend_by_tier(spark: SparkSession, source_dir: str,
+                                   cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Monthly rating counts and mean rating code per tier."""
+    out = scratch_path(spark, "satisfaction-trend")
+    segments = segments_for(spark, source_dir, cfg, out)
+    satisfaction = spark.read.schema(SATISFACTION_SCHEMA).parquet(f"{out}/satisfaction")
+    return reports.satisfaction_trend_by_tier(satisfaction, segments)
