@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 
 from segmentkit.operators.graph import connected_groups
-from segmentkit.plans import models, reports, runs
+from segmentkit.plans import reports, runs
 from segmentkit.sources.tables import SourceTables
 
 

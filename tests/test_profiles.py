@@ -4,10 +4,8 @@ with constant, all-NULL and mixed columns."""
 from __future__ import annotations
 
 import math
-import os
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from segmentkit.operators import profile
