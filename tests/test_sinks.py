@@ -106,3 +106,20 @@ def test_sql_folder_results_are_stored_under_their_file_names(spark, sf_mid):
     assert results["codes"].count() == config.where("item_type = 'satisfaction_status'").count()
     results = run_sql_folder(spark, folder, out, {"kind": "city"})
     assert results["codes"].count() == config.where("item_type = 'city'").count()
+
+
+def test_payment_extract_over_partitioned_database_reads(spark, sf_small):
+    from segmentkit.config import RunConfig
+    from segmentkit.plans import extracts
+    from segmentkit.sources.tables import SourceTables
+
+    url = f"jdbc:derby:memory:p{uuid.uuid4().hex[:8]};create=true"
+    tables = SourceTables(spark, sf_small)
+    for name in ("customer_payments", "payments", "customer_agreements"):
+        jdbc.append(tables[name], url, name)
+    read = jdbc.read_table(spark, url, "payments", "id", 4)
+    assert read.rdd.getNumPartitions() == 4
+    assert read.count() == tables["payments"].count()
+    over_jdbc = runs.extract_payment_over_jdbc(spark, url, num_partitions=4)
+    direct = extracts.extract_payment(tables, RunConfig())
+    assert sorted(over_jdbc.collect(), key=str) == sorted(direct.collect(), key=str)
