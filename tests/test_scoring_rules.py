@@ -128,3 +128,17 @@ def test_per_row_recency_uses_each_rows_least_days(spark):
 def test_no_eligible_listing_gives_an_empty_result(spark):
     rows = [r for r in EXAMPLE if r[0] >= 6]
     assert score(spark, potentials(spark, rows)) == {}
+
+
+def test_labels_and_tiers_are_configuration(spark):
+    from dataclasses import replace
+
+    # Made-up label sets: English names, one containing the class separator.
+    cfg = replace(AS_OF, recency_labels={1: "Lost", 2: "Cooling", 3: "Warm", 4: "Fresh-ish"},
+                  tiers=((3, 6, "Low"), (7, 9, "Mid"), (10, 12, "High")))
+    rows = list(score(spark, potentials(spark)).values())
+    labelled = {r.provider_id: r for r in scoring.label_segments(
+        spark.createDataFrame(rows, SCORES_SCHEMA), cfg).collect()}
+    assert labelled[4].Recency == "Fresh-ish" and labelled[4].RFMScore_cat == "High"
+    assert labelled[1].Recency == "Lost" and labelled[1].RFMScore_cat == "Low"
+    assert labelled[3].Frequency == "Mükerrer" and labelled[3].RFMScore_cat == "Mid"
