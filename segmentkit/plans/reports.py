@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmentkit.functions import label_tier
+from segmentkit.functions import days_since, label_tier
 
 
 def _counted(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -119,3 +119,20 @@ def satisfaction_trend_by_tier(satisfaction: DataFrame, segments: DataFrame) ->
     return rated.groupBy("RFMScore_cat", F.trunc(F.col("satisfaction_date").cast("date"), "month").alias("month")) \
         .agg(F.count(F.lit(1)).cast("long").alias("ratings"),
              F.avg(F.col("value_id").cast("double")).alias("mean_rating"))
+
+
+def contact_gap_report(segments: DataFrame, contacts: DataFrame, as_of, days: int = 90) -> DataFrame:
+    """Per tier: listings, and those whose customer was neither touched nor called (qualifying
+    call) within ``days`` days before ``as_of`` (floored days; a customer never contacted
+    counts as stale). ``contacts`` holds one row per customer with last_touch and last_call,
+    so the join never multiplies listing rows."""
+    def old(ts):
+        return F.coalesce(days_since(F.col(ts), as_of) > F.lit(days), F.lit(True))
+
+    rows = segments.select("customer_id", "RFMScore_cat") \
+        .join(contacts.select("customer_id", "last_touch", "last_call"), "customer_id", "left")
+    stale = old("last_touch") & old("last_call")
+    return rows.groupBy("RFMScore_cat").agg(
+        F.count(F.lit(1)).cast("long").alias("listings"),
+        F.count_if(stale).cast("long").alias("stale_listings")) \
+        .withColumn("stale_share", F.col("stale_listings") / F.col("listings"))

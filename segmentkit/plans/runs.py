@@ -490,3 +490,12 @@ def run_satisfaction_trend_by_tier(spark: SparkSession, source_dir: str,
     segments = segments_for(spark, source_dir, cfg, out)
     satisfaction = spark.read.schema(SATISFACTION_SCHEMA).parquet(f"{out}/satisfaction")
     return reports.satisfaction_trend_by_tier(satisfaction, segments)
+
+
+def run_contact_gap_report(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT,
+                           days: int = 90) -> DataFrame:
+    """Per tier: listings whose customer had no touch and no qualifying call in ``days`` days."""
+    t = SourceTables(spark, source_dir)
+    contacts = customer_lookups(None, t["customer_notifications"], t["customer_calls"],
+                                t["customer_users"], cfg.call_min_seconds)
+    return reports.contact_gap_report(segments_for(spark, source_dir, cfg), contacts, cfg.as_of, days)
