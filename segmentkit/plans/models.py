@@ -112,14 +112,14 @@ def lapse_propensity(features: DataFrame, holdout_share: float = 0.2, seed: int
     bucket = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(1000)) / F.lit(1000.0)
     rows = features.withColumn("split", F.when(bucket < holdout_share, "holdout").otherwise("train"))
     train = rows.where((F.col("split") == "train") & F.col("lapsed").isNotNull())
-    pipeline = Pipeline(stages=[
+    estimator = Pipeline(stages=[
         VectorAssembler(inputCols=LAPSE_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="_features", labelCol="lapsed", maxIter=100, regParam=0.01,
                            probabilityCol="_prob", rawPredictionCol="_rawpred",
                            predictionCol="_pred"),
     ])
-    model = pipeline.fit(train)
+    model = estimator.fit(train)
     scored = model.transform(rows)
     return scored.select("customer_id", vector_to_array("_prob")[1].alias("lapse_probability"),
                          "lapsed", "split")
