@@ -143,7 +143,7 @@ def train_judge(documents: DataFrame, max_documents: int = 20_000, precision: fl
                 (F.xxhash64("doc_id", "c.start") % 2 == 0).alias("train"))
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="vector") \
         .transform(rows.select("kind", "label", "train", "features", "features.*")).select(
-            "kind", "label", "train", "features", "vector").coalesce(4).cache()
+            "kind", "label", "train", "features", "vector").repartition(4).cache()
     try:
         training = assembled.where("train")
         if training.select("label").distinct().count() < 2:
