@@ -46,7 +46,9 @@ def count_events_after(starts: DataFrame, events: DataFrame, key: str, start: st
     start_days = s.select(key, "_day").distinct()
     day_marks = start_days.select(key, "_day", *[F.lit(0).cast("long").alias(k) for k in ks],
                                   F.lit(1).alias("_mk"))
-    by_day = Window.partitionBy(key).orderBy("_day").rangeBetween(1, Window.unboundedFollowing)
+    # From the last day backwards, each mark ahead of its own day's counts: a running sum.
+    by_day = (Window.partitionBy(key).orderBy(F.col("_day").desc(), F.col("_mk").desc())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     later = (daily.unionByName(day_marks)
              .select(key, "_day", "_mk", *[F.sum(k).over(by_day).alias(f"_later{k}") for k in ks])
              .where(F.col("_mk") == 1).drop("_mk"))

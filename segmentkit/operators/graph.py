@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 def connected_groups(memberships: DataFrame, nodes: DataFrame, node: str = "customer_id",
-                     hub: str = "provider_id", max_rounds: int = 200) -> DataFrame:
+                     hub: str = "provider_id") -> DataFrame:
     """(node, group_id, group_size) for every node: group_id is the smallest node id of its
     connected component, where two nodes are linked when they share a hub.
 
@@ -25,7 +25,8 @@ def connected_groups(memberships: DataFrame, nodes: DataFrame, node: str = "cust
         .select(node, hub).distinct().checkpoint()
     labels = nodes.where(F.col(node).isNotNull()).select(node).distinct() \
         .select(node, F.col(node).alias("_label")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:  # labels only ever fall, so the rounds come to an end
         hub_min = links.join(labels, node).groupBy(hub).agg(F.min("_label").alias("_hub_label"))
         offered = links.join(hub_min, hub).groupBy(node).agg(F.min("_hub_label").alias("_offer"))
         spread = (labels.join(offered, node, "left")
@@ -37,9 +38,5 @@ def connected_groups(memberships: DataFrame, nodes: DataFrame, node: str = "cust
         changed = (new_labels.join(labels.withColumnRenamed("_label", "_old"), node)
                    .where(F.col("_label") != F.col("_old")).limit(1).count())
         labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     sizes = labels.groupBy("_label").agg(F.count(F.lit(1)).cast("long").alias("group_size"))
     return labels.join(sizes, "_label").select(node, F.col("_label").alias("group_id"), "group_size")

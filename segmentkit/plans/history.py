@@ -7,17 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from segmentkit.config import TIERS
 from segmentkit.functions import date_lit
 
 
 def latest_snapshot(history: DataFrame) -> DataFrame:
     """Every row of the greatest date present, unchanged (repeated rows included).
 
-    The date is found by a scalar subquery, which the planner can turn into a partition
-    filter of the date-partitioned history, so only the newest partition is read.
+    The date is looked up first, which reads no data columns, so that the plan names it and
+    only that partition of a date-partitioned history is read.
     """
-    newest = history.agg(F.max("date").alias("_newest"))
-    return history.join(F.broadcast(newest), history["date"] == newest["_newest"], "left_semi")
+    newest = history.agg(F.max("date")).first()[0]
+    return history.where(F.col("date") == F.lit(newest).cast("date"))
 
 
 def tier_trend(history: DataFrame) -> DataFrame:
@@ -42,3 +43,20 @@ def tier_transitions(history: DataFrame, from_date: dt.date | str, to_date: dt.d
         F.max(F.when(F.col("date") == d1, F.col("RFMScore_cat"))).alias("to_tier"))
     return (pairs.where((F.col("_n0") == 1) & (F.col("_n1") == 1))
             .groupBy("from_tier", "to_tier").agg(F.count(F.lit(1)).cast("long").alias("listings")))
+
+
+def customer_tier_changes(history: DataFrame, from_date: dt.date | str, to_date: dt.date | str,
+                          tiers: tuple = TIERS) -> DataFrame:
+    """(customer_id, from_tier, to_tier) of customers whose best tier fell between two dates.
+
+    A customer's best tier on a date is the highest among all its listings then. Customers
+    without rows on either date are left out; swapping the dates gives those that rose.
+    """
+    names = F.array(*[F.lit(name) for _, _, name in sorted(tiers)])
+    d0, d1 = date_lit(from_date), date_lit(to_date)
+    rank = F.nullif(F.array_position(names, F.col("RFMScore_cat")), F.lit(0))
+    best = history.where(F.col("date").isin(d0, d1) & F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max(F.when(F.col("date") == d0, rank)).alias("_from"), F.max(F.when(F.col("date") == d1, rank)).alias("_to"))
+    return best.where("_to < _from").select(
+        "customer_id", F.element_at(names, F.col("_from").cast("int")).alias("from_tier"),
+        F.element_at(names, F.col("_to").cast("int")).alias("to_tier"))

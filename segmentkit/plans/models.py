@@ -23,10 +23,12 @@ from segmentkit.plans.scoring import MEASURES, listing_measures
 
 def normalised_measures(scored: DataFrame) -> DataFrame:
     """Eligible listings with Recency, Frequency and Monetary min-max normalised to [0, 1]
-    (``r_norm``, ``f_norm``, ``m_norm``) from one broadcast row of extrema."""
+    (``r_norm``, ``f_norm``, ``m_norm``) from one broadcast row of extrema. A measure that is the
+    same for all listings counts as 0."""
     stats = extrema(scored, MEASURES)
     rows = scored.crossJoin(F.broadcast(stats))
-    outs = {m: normalise(F.col(m), F.col(f"min_{m}"), F.col(f"max_{m}")) for m in MEASURES}
+    outs = {m: F.when(F.col(m).isNotNull(), F.coalesce(
+        normalise(F.col(m), F.col(f"min_{m}"), F.col(f"max_{m}")), F.lit(0.0))) for m in MEASURES}
     return rows.select("provider_id", "customer_id", *MEASURES,
                        outs["Recency"].alias("r_norm"), outs["Frequency"].alias("f_norm"),
                        outs["Monetary"].alias("m_norm"))
@@ -44,6 +46,11 @@ def kmeans_segments(scored: DataFrame, k: int = 4, seed: int = 7, max_iter: int
     complete = F.col("r_norm").isNotNull() & F.col("f_norm").isNotNull() & F.col("m_norm").isNotNull()
     assembler = VectorAssembler(inputCols=["r_norm", "f_norm", "m_norm"], outputCol="_features")
     train = assembler.transform(rows.where(complete))
+    unplaced = rows.where(~complete).select(
+        "provider_id", "customer_id", "r_norm", "f_norm", "m_norm",
+        F.lit(None).cast("int").alias("segment"), F.lit(None).cast("double").alias("distance"))
+    if train.isEmpty():
+        return unplaced
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features",
                    predictionCol="segment").fit(train)
     centres = model.clusterCenters()
@@ -55,15 +62,12 @@ def kmeans_segments(scored: DataFrame, k: int = 4, seed: int = 7, max_iter: int
         "provider_id", "customer_id", "r_norm", "f_norm", "m_norm", "segment",
         F.sqrt((F.col("r_norm") - F.col("_cr")) ** 2 + (F.col("f_norm") - F.col("_cf")) ** 2
                + (F.col("m_norm") - F.col("_cm")) ** 2).alias("distance"))
-    unplaced = rows.where(~complete).select(
-        "provider_id", "customer_id", "r_norm", "f_norm", "m_norm",
-        F.lit(None).cast("int").alias("segment"), F.lit(None).cast("double").alias("distance"))
     return placed.unionByName(unplaced)
 
 
 LAPSE_FEATURES = ["listings", "mean_recency", "mean_frequency", "has_measures", "touch_count",
                   "call_count", "days_since_touch", "days_since_call", "days_since_seen",
-                  "payments", "late_share", "mean_delay"]
+                  "never_contacted", "payments", "late_share", "mean_delay"]
 
 
 def customer_lapse_features(potentials: DataFrame, payment: DataFrame, agreements: DataFrame,
@@ -96,8 +100,13 @@ def customer_lapse_features(potentials: DataFrame, payment: DataFrame, agreement
         F.avg("payment_delay").alias("mean_delay"))
     rows = (latest.join(contacts, "customer_id", "left").join(per_listing, "customer_id", "left")
             .join(paid, "customer_id", "left"))
-    filled = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in LAPSE_FEATURES
-              if c != "has_measures"]
+    # Without a contact the days since are as many as anyone's, never 0.
+    since = ["days_since_touch", "days_since_call", "days_since_seen"]
+    longest = contacts.agg(*[F.max(c).alias(f"_max_{c}") for c in since])
+    rows = rows.crossJoin(F.broadcast(longest)).withColumn(
+        "never_contacted", (F.col("days_since_touch").isNull() & F.col("days_since_call").isNull()).cast("double"))
+    filled = [F.coalesce(F.col(c).cast("double"), *([F.col(f"_max_{c}")] if c in since else []), F.lit(0.0)).alias(c)
+              for c in LAPSE_FEATURES if c != "has_measures"]
     return rows.select("customer_id", label.alias("lapsed"),
                        F.col("mean_recency").isNotNull().cast("double").alias("has_measures"), *filled)
 

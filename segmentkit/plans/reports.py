@@ -122,16 +122,15 @@ def satisfaction_trend_by_tier(satisfaction: DataFrame, segments: DataFrame) ->
 
 
 def contact_gap_report(segments: DataFrame, contacts: DataFrame, as_of, days: int = 90) -> DataFrame:
-    """Per tier: listings, and those whose customer was neither touched nor called (qualifying
-    call) within ``days`` days before ``as_of`` (floored days; a customer never contacted
-    counts as stale). ``contacts`` holds one row per customer with last_touch and last_call,
-    so the join never multiplies listing rows."""
-    def old(ts):
-        return F.coalesce(days_since(F.col(ts), as_of) > F.lit(days), F.lit(True))
-
-    rows = segments.select("customer_id", "RFMScore_cat") \
-        .join(contacts.select("customer_id", "last_touch", "last_call"), "customer_id", "left")
-    stale = old("last_touch") & old("last_call")
+    """Per tier: listings, and those whose customer had no contact in the ``days`` days before
+    ``as_of``. ``contacts`` holds (customer_id, created_at) of every touch and qualifying call.
+    Contacts from ``as_of`` on don't count; a customer never contacted is stale."""
+    end = F.lit(str(as_of)).cast("date").cast("timestamp_ntz")
+    begin = F.date_sub(F.lit(str(as_of)).cast("date"), days).cast("timestamp_ntz")
+    recent = contacts.where((F.col("created_at") >= begin) & (F.col("created_at") < end)) \
+        .select("customer_id").distinct().withColumn("_recent", F.lit(True))
+    rows = segments.select("customer_id", "RFMScore_cat").join(recent, "customer_id", "left")
+    stale = F.col("_recent").isNull()
     return rows.groupBy("RFMScore_cat").agg(
         F.count(F.lit(1)).cast("long").alias("listings"),
         F.count_if(stale).cast("long").alias("stale_listings")) \

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from segmentkit.config import RunConfig
 from segmentkit.operators.graph import connected_groups
-from segmentkit.operators.lookups import current_price, customer_lookups
+from segmentkit.operators.lookups import current_price, customer_lookups, qualifying_call
 from segmentkit.plans import checks, extracts, reports, scoring
 from segmentkit.plans.models import customer_lapse_features, kmeans_segments, lapse_propensity
 from segmentkit.sources import jdbc
@@ -204,15 +204,13 @@ def run_label_segments(spark: SparkSession, source_dir: str, cfg: RunConfig = DE
 
 
 def publish_snapshot(segments: DataFrame, history: HistoryTable, snapshot_path: str,
-                     replace_date: bool = False) -> None:
+                     replace_date: dt.date | str | None = None) -> None:
     """Export the snapshot as headed CSV (replacing the previous file) and add it to the
     history, creating the table on first use. By default a repeated date is appended again;
-    with ``replace_date`` the date's rows are replaced instead."""
+    with ``replace_date`` that date's rows are replaced instead, by none if the snapshot is empty."""
     write_csv(segments, snapshot_path)
-    if replace_date:
-        dates = [r[0] for r in segments.select("date").distinct().collect()]
-        for day in dates:
-            history.replace_date(segments, day)
+    if replace_date is not None:
+        history.replace_date(segments, replace_date)
     else:
         history.append(segments)
 
@@ -242,7 +240,7 @@ def run_csv_round_trip_segments(spark: SparkSession, source_dir: str,
 
 
 def daily_run(spark: SparkSession, tables, history: HistoryTable, out: str,
-              cfg: RunConfig = DEFAULT, replace_date: bool = False) -> DataFrame:
+              cfg: RunConfig = DEFAULT, replace_date: dt.date | str | None = None) -> DataFrame:
     """The whole day: store the three extracts, the scores and the labelled snapshot under
     ``out``, export the snapshot file and add it to the history."""
     ex = store_extracts(spark, tables, cfg, out)
@@ -264,7 +262,7 @@ def rerun_day(spark: SparkSession, source_dir: str, history: HistoryTable, out:
               as_of: dt.date | str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Restart a stopped or repeated day: recompute it and replace only its rows."""
     return daily_run(spark, SourceTables(spark, source_dir), history, out, cfg.at(as_of),
-                     replace_date=True)
+                     replace_date=as_of)
 
 
 # --- keyed lookups -----------------------------------------------------------------------
@@ -496,6 +494,7 @@ def run_contact_gap_report(spark: SparkSession, source_dir: str, cfg: RunConfig
                            days: int = 90) -> DataFrame:
     """Per tier: listings whose customer had no touch and no qualifying call in ``days`` days."""
     t = SourceTables(spark, source_dir)
-    contacts = customer_lookups(None, t["customer_notifications"], t["customer_calls"],
-                                t["customer_users"], cfg.call_min_seconds)
+    calls = t["customer_calls"].where(qualifying_call(F.col("talk_duration"), cfg.call_min_seconds))
+    contacts = t["customer_notifications"].select("customer_id", "created_at").union(
+        calls.select("customer_id", "created_at"))
     return reports.contact_gap_report(segments_for(spark, source_dir, cfg), contacts, cfg.as_of, days)

@@ -17,11 +17,11 @@ def available() -> list[str]:
                   if p.name.endswith(".sql"))
 
 
+# The extracts, which the files read as tables like the source tables.
+EXTRACTS = {"potentials", "payment", "satisfaction", "active_customers"}
+
 # Names the files use for the stored tables of other jobs.
 TABLE_FILES = {
-    "potentials": "extract_potentials",
-    "payment": "extract_payment",
-    "satisfaction": "extract_satisfaction",
     "rfm_segmentation": "score_providers",
     "segmentation": "label_segments",
 }
@@ -34,12 +34,17 @@ def _needs(text: str) -> list[str]:
     return []
 
 
+def reads_extracts(name: str) -> bool:
+    """Whether the named file needs an extract, itself or through other jobs' tables."""
+    return any(n in EXTRACTS or reads_extracts(TABLE_FILES.get(n, n)) for n in _needs(load(name)))
+
+
 RUN_DATE = "2024-07-15"
 
 
 def compose(name: str, as_of: str | None = None) -> str:
     """A self-contained statement: the named file with every table it needs defined before
-    it as a common table expression, over the source tables only. The files state the
+    it as a common table expression, over the source tables and extracts. The files state the
     default run date; ``as_of`` restates them for another date."""
     text = _compose(name)
     return text if as_of is None else text.replace(RUN_DATE, as_of)
@@ -50,7 +55,7 @@ def _compose(name: str) -> str:
 
     def visit(table: str) -> None:
         for dep in _needs(load(TABLE_FILES.get(table, table))):
-            if dep not in order:
+            if dep not in order and dep not in EXTRACTS:
                 visit(dep)
                 order.append(dep)
 

@@ -1,12 +1,13 @@
--- needs: segmentation, customer_last_contacts
+-- needs: segmentation
 -- Listings per tier whose customer had no touch and no qualifying call in the 90 days before
 -- the run date.
-WITH d AS (
-  SELECT s.RFMScore_cat,
-         floor(date_diff('microsecond', c.last_touch, TIMESTAMP '2024-07-15 00:00:00') / 86400000000.0) AS dt,
-         floor(date_diff('microsecond', c.last_call, TIMESTAMP '2024-07-15 00:00:00') / 86400000000.0) AS dc
-  FROM segmentation s LEFT JOIN customer_last_contacts c ON c.customer_id = s.customer_id)
-SELECT RFMScore_cat, count(*) AS listings,
-       count(*) FILTER (WHERE coalesce(dt > 90, true) AND coalesce(dc > 90, true)) AS stale_listings,
-       count(*) FILTER (WHERE coalesce(dt > 90, true) AND coalesce(dc > 90, true)) / count(*) AS stale_share
-FROM d GROUP BY RFMScore_cat
+WITH recent AS (
+  SELECT customer_id FROM (
+    SELECT customer_id, created_at FROM customer_notifications
+    UNION ALL SELECT customer_id, created_at FROM customer_calls WHERE talk_duration > 20) AS contacts
+  WHERE created_at >= DATE '2024-07-15' - INTERVAL 90 DAY AND created_at < DATE '2024-07-15')
+SELECT RFMScore_cat, count(*) AS listings, count(*) FILTER (WHERE gap) AS stale_listings,
+       count(*) FILTER (WHERE gap) / count(*) AS stale_share
+FROM (SELECT RFMScore_cat, customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM recent) AS gap
+      FROM segmentation) AS listings
+GROUP BY RFMScore_cat

@@ -10,7 +10,7 @@ from segmentkit.sources.tables import list_folder
 
 # One CSV dialect for both directions: '"' quotes, '"' escapes (a quote inside a value is
 # doubled), UTF-8. NULL is written as \N and empty text as "", so the two stay apart after a
-# round trip (a text value of exactly \N would read back as NULL).
+# round trip. A text that itself reads \N, or \\N and so on, gets one more backslash in the file.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -24,6 +24,8 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# Reading takes "2024-07-01 10:20:30" as well, and fails on a value that doesn't fit its column.
+READ_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd['T'][' ']HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -44,20 +46,23 @@ def write_csv(df: DataFrame, path: str, **options) -> None:
     """Write headed CSV at ``path``, replacing an earlier file."""
     opts = dict(CSV_OPTIONS)
     opts.update(options)
-    df.write.mode("overwrite").options(**opts).csv(path)
+    marked = {f.name: F.when(F.col(f"`{f.name}`").rlike(r"^\\+N$"), F.concat(F.lit("\\"), F.col(f"`{f.name}`")))
+              .otherwise(F.col(f"`{f.name}`")) for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    df.withColumns(marked).write.mode("overwrite").options(**opts).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, **options) -> DataFrame:
     """Read headed CSV with a declared schema (types are never guessed unless ``schema`` is
     None, when ``inferSchema`` is used as a fallback)."""
-    opts = dict(CSV_OPTIONS)
-    opts.update(options)
+    opts = CSV_OPTIONS | READ_OPTIONS | options
     reader = spark.read.options(**opts)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.withColumns({f.name: F.regexp_replace(F.col(f"`{f.name}`"), r"^\\(\\+N)$", "$1")
+                           for f in df.schema.fields if isinstance(f.dataType, T.StringType)})
 
 
 def read_csv_dialect(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
@@ -69,7 +74,7 @@ def read_csv_dialect(spark: SparkSession, path: str, schema: T.StructType, sep:
     return (spark.read.schema(schema)
             .option("header", str(header).lower())
             .option("sep", sep).option("quote", quote).option("escape", quote)
-            .option("encoding", encoding).option("multiLine", "true")
+            .option("encoding", encoding).option("multiLine", "true").options(**READ_OPTIONS)
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
 

@@ -56,18 +56,18 @@ class HistoryTable:
         self.create()
         snapshot.select(*self.columns).write.insertInto(self.name)
 
-    def replace_date(self, snapshot: DataFrame, date: dt.date | str) -> None:
+    def replace_date(self, snapshot: DataFrame, date: dt.date | str | None) -> None:
         """Replace the rows of one date with ``snapshot``; other dates stay untouched."""
         self.create()
-        day = date if isinstance(date, str) else date.isoformat()
+        day = "NULL" if date is None else f"DATE'{date}'"
         view = f"_snapshot_{uuid.uuid4().hex}"
         data_cols = [c for c in self.columns if c != self.partition]
-        snapshot.where(F.col(self.partition) == F.lit(day).cast("date")) \
+        snapshot.where(F.col(self.partition).eqNullSafe(F.expr(day).cast("date"))) \
             .select(*data_cols).createOrReplaceTempView(view)
         try:
             cols = ", ".join(f"`{c}`" for c in data_cols)
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} "
-                           f"PARTITION (`{self.partition}` = DATE'{day}') SELECT {cols} FROM {view}")
+                           f"PARTITION (`{self.partition}` = {day}) SELECT {cols} FROM {view}")
         finally:
             self.spark.catalog.dropTempView(view)
 
@@ -75,15 +75,13 @@ class HistoryTable:
         """Remove every row; the table and its schema stay.
 
         A table with an explicit location is external, where ``TRUNCATE TABLE`` is not
-        allowed; it is overwritten with no rows instead, which also drops every partition.
+        allowed; each of its dates is overwritten with no rows instead, which works in either
+        partition overwrite mode.
         """
         if self.location is None:
             self.spark.sql(f"TRUNCATE TABLE {self.name}")
             return
-        view = f"_empty_{uuid.uuid4().hex}"
-        self.spark.createDataFrame([], self.schema).createOrReplaceTempView(view)
-        try:
-            cols = ", ".join(f"`{c}`" for c in self.columns)
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} SELECT {cols} FROM {view}")
-        finally:
-            self.spark.catalog.dropTempView(view)
+        empty = self.spark.createDataFrame([], self.schema)
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
+            day = row[0].partition("=")[2]
+            self.replace_date(empty, None if day == "__HIVE_DEFAULT_PARTITION__" else day)

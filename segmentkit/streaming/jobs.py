@@ -105,22 +105,13 @@ DAILY_TOUCH_SCHEMA = T.StructType([
 
 
 def stream_daily_touch_counts(spark: SparkSession, landing_dir: str, checkpoint_dir: str,
-                              table_dir: str, lateness: str = "60 days",
+                              table_dir: str,
                               files_per_batch: int | None = None) -> DataFrame:
-    """Notifications per customer and event-time day. The watermark lets Spark drop the state
-    of days older than ``lateness`` behind the newest event; it must exceed the latest arrival
-    plus clock skew so that no row is ever dropped."""
+    """Notifications per customer and event-time day. There is no watermark: a row counts however
+    late it arrives, so the state keeps one count for every customer and day."""
     notes = event_stream(spark, landing_dir, SOURCE_SCHEMAS["customer_notifications"], files_per_batch)
-    # Watermarks need an instant; the zone-less wall clock is read as UTC so that day windows
-    # line up with calendar days whatever the session time zone.
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("created_at")))
-    counts = (notes.withColumn("_event", instant)
-              .withWatermark("_event", lateness)
-              .groupBy("customer_id", F.window("_event", "1 day").alias("_w"),
-                       F.to_date("created_at").alias("day"))
-              .agg(F.count(F.lit(1)).alias("touches"))
-              .select("customer_id", "day", "touches"))
+    counts = (notes.groupBy("customer_id", F.to_date("created_at").alias("day"))
+              .agg(F.count(F.lit(1)).alias("touches")))
     table = KeyedTable(spark, table_dir, ["customer_id", "day"], DAILY_TOUCH_SCHEMA)
     _run(counts.writeStream.outputMode("update").foreachBatch(_upsert_each_batch(table)), checkpoint_dir)
     return table.read()

@@ -6,9 +6,10 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from segmentkit.operators.graph import connected_groups
-from segmentkit.plans import reports, runs
+from segmentkit.plans import models, reports, runs
 from segmentkit.sources.tables import SourceTables
 
 
@@ -92,3 +93,21 @@ def test_lapse_propensity_beats_chance_on_held_out_customers(spark, sf_mid):
     held = out.where((F.col("split") == "holdout") & F.col("lapsed").isNotNull())
     auc = BinaryClassificationEvaluator(rawPredictionCol="lapse_probability", labelCol="lapsed").evaluate(held)
     assert auc > 0.5
+
+
+def test_clusters_with_a_constant_measure_and_without_rows(spark):
+    rows = [(k, k, 0.0, float(k % 7), float(k % 3)) for k in range(40)]
+    scored = spark.createDataFrame(rows, "provider_id long, customer_id long, Recency double, Frequency double, "
+                                         "Monetary double")
+    placed = models.kmeans_segments(scored, k=3)
+    assert placed.where("segment is not null and r_norm = 0").count() == 40
+    assert models.kmeans_segments(scored.limit(0)).count() == 0
+
+
+def test_contact_gap_counts_whole_days_before_the_run_date(spark):
+    segments = spark.createDataFrame([(k, "Gold") for k in range(5)], "customer_id long, RFMScore_cat string")
+    contacts = spark.createDataFrame([(0, "2024-04-16 00:00:00"), (1, "2024-04-15 23:00:00"), (2, "2024-07-15 09:00:00"),
+                                      (3, "2024-01-01 00:00:00"), (3, "2024-07-01 00:00:00")], "customer_id long, at string")
+    contacts = contacts.select("customer_id", F.col("at").cast("timestamp_ntz").alias("created_at"))
+    row = reports.contact_gap_report(segments, contacts, "2024-07-15").first()
+    assert (row["listings"], row["stale_listings"]) == (5, 3)

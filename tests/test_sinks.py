@@ -8,7 +8,12 @@ import os
 import tempfile
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
+from segmentkit.config import TIERS
 from segmentkit.plans import runs
+from segmentkit.plans.history import customer_tier_changes, latest_snapshot
 from segmentkit.sources import jdbc
 from segmentkit.sources.files import (load_csv_directory, read_csv, read_csv_dialect, table_sizes,
                                       write_csv, write_csv_dialect)
@@ -123,3 +128,54 @@ def test_payment_extract_over_partitioned_database_reads(spark, sf_small):
     over_jdbc = runs.extract_payment_over_jdbc(spark, url, num_partitions=4)
     direct = extracts.extract_payment(tables, RunConfig())
     assert sorted(over_jdbc.collect(), key=str) == sorted(direct.collect(), key=str)
+
+
+def test_csv_keeps_texts_that_look_like_the_null_marker(spark):
+    path = os.path.join(tempfile.mkdtemp(), "marks")
+    texts = ["\\N", "\\\\N", None, "", "N", "a\\N"]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    write_csv(df, path)
+    assert [r.t for r in read_csv(spark, path, df.schema).orderBy("k").collect()] == texts
+
+
+def test_csv_takes_plain_timestamps_and_refuses_bad_values(spark):
+    folder = tempfile.mkdtemp()
+    schema = "k int, at timestamp_ntz"
+    # made-up files, the second with a value that is no number
+    for name, body in (("good.csv", "k,at\n1,2024-07-01 10:20:30\n2,2024-07-01T10:20:30.000001\n"),
+                       ("bad.csv", "k,at\noops,2024-07-01 10:20:30\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as out:
+            out.write(body)
+    rows = read_csv(spark, f"{folder}/good.csv", schema).collect()
+    assert [r["at"] for r in rows] == [dt.datetime(2024, 7, 1, 10, 20, 30), dt.datetime(2024, 7, 1, 10, 20, 30, 1)]
+    with pytest.raises(Exception, match="MALFORMED|malformed"):
+        read_csv(spark, f"{folder}/bad.csv", schema).collect()
+
+
+def test_history_in_dynamic_overwrite_mode(spark):
+    table = HistoryTable(spark, f"history_{uuid.uuid4().hex[:8]}", location=os.path.join(tempfile.mkdtemp(), "history"))
+    day1 = spark.createDataFrame([AWKWARD[0]], SEGMENTS_SCHEMA)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        table.append(day1)
+        runs.publish_snapshot(day1.limit(0), table, os.path.join(tempfile.mkdtemp(), "csv"), replace_date="2024-07-15")
+        assert table.read().count() == 0
+        table.append(day1)
+        table.truncate()
+        assert table.read().count() == 0
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_best_tier_that_fell_between_two_dates(spark):
+    low, mid, good, top = (name for _, _, name in sorted(TIERS))
+    rows = [(1, top, "2024-04-15"), (1, low, "2024-04-15"), (1, good, "2024-07-15"),  # fell
+            (2, mid, "2024-04-15"), (2, mid, "2024-07-15"), (2, low, "2024-07-15"),  # stayed
+            (3, low, "2024-04-15"), (3, top, "2024-07-15"), (4, top, "2024-04-15"), (3, low, "2024-08-01")]
+    history = spark.createDataFrame(rows, "customer_id long, RFMScore_cat string, date string") \
+        .withColumn("date", F.col("date").cast("date"))
+    fell = customer_tier_changes(history.union(history), "2024-04-15", "2024-07-15").collect()
+    assert [tuple(r) for r in fell] == [(1, top, good)]
+    rose = customer_tier_changes(history, "2024-07-15", "2024-04-15").collect()
+    assert [tuple(r) for r in rose] == [(3, top, low)]
+    assert [r["customer_id"] for r in latest_snapshot(history).collect()] == [3]

@@ -3,6 +3,7 @@ batch jobs over the whole table."""
 
 from __future__ import annotations
 
+from itertools import zip_longest
 import os
 import tempfile
 
@@ -104,7 +105,8 @@ def test_rating_merge_and_contact_counts(spark, tables):
         assert_same_rows(rows_of(result), rows_of(expected, result.columns))
     notes, calls = tables["customer_notifications"], tables["customer_calls"]
     counts = None
-    for n_part, c_part in zip(slices(notes, "id"), slices(calls, "id")):
+    for n_part, c_part in zip_longest(slices(notes, "id"), slices(calls, "id")):
+        n_part, c_part = n_part or notes.limit(0), c_part or calls.limit(0)
         n_part.write.mode("append").parquet(f"{work}/n")
         c_part.write.mode("append").parquet(f"{work}/c")
         counts = jobs.stream_provider_contact_counts(spark, f"{work}/n", f"{work}/c", f"{work}/ck2",
