@@ -103,13 +103,13 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10) -> Data
                     [pa.array(x, pa.int64()) for x in (zip(*found, strict=True) if found else ([], [], []))],
                     ["query_id", "vec_id", "score"])
 
-    # Blocks of queries against blocks of vectors, each pair a task's row.
+    # Blocks of queries against blocks of vectors. As a difference the widths are no join key, which
+    # would bring all blocks of a width into one task; each pair of partitions is a task instead.
     queries = queries.dropDuplicates(["vec_id"])
     queries = queries.repartition(-(-queries.count() // QUERY_BLOCK) or 1)
     pairs = _blocks(queries, "q_", lists=False).crossJoin(
-        _blocks(vectors, "v_", lists=True)).where("q_width = v_width")
+        _blocks(vectors, "v_", lists=True)).where("q_width - v_width = 0")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.repartition(F.xxhash64("q_ids", "v_ids"))
-            .mapInArrow(searched, "query_id long, vec_id long, score long")
+    return (pairs.mapInArrow(searched, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
