@@ -7,6 +7,8 @@ day-bucketed event counter, so no plan contains a nested-loop or range join.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from segmentkit.functions import date_lit, default_recurring_month, month_start,
 from segmentkit.operators.events import count_events_after
 from segmentkit.operators.lookups import customer_lookups, qualifying_call
 from segmentkit.sources.schemas import LISTING_COLUMNS
+from segmentkit.sources.tables import FrameTables
 
 LISTING_NAMES = [name for name, _ in LISTING_COLUMNS]
 POTENTIALS_LOOKUPS = ["current_products_price", "last_touch", "last_call", "last_seen_at"]
@@ -37,6 +40,19 @@ def contact_counts(providers: DataFrame, notifications: DataFrame, calls: DataFr
                               kinds={"touch_count": F.col("_touch"), "call_count": ~F.col("_touch")})
 
 
+def known_before(tables, day: dt.date | str) -> FrameTables:
+    """The tables of ``extract_potentials`` as they stood on ``day``: listings started and contacts
+    made before it. Agreements, logins and listing contents have no history and stay as they are."""
+    limit = date_lit(day)
+    frames = {name: tables[name] for name in ("providers", "customer_agreements", "customer_notifications",
+                                              "customer_calls", "customer_users")}
+    frames["providers"] = frames["providers"].where(
+        F.col("product_started_at").isNull() | (F.col("product_started_at") < limit))
+    for name in ("customer_notifications", "customer_calls"):
+        frames[name] = frames[name].where(F.col("created_at") < limit)
+    return FrameTables(frames)
+
+
 def extract_potentials(tables, cfg: RunConfig = RunConfig()) -> DataFrame:
     """One row per non-promotional listing row with the owning customer's lookups.
 

@@ -26,7 +26,7 @@ from segmentkit.sources.files import read_csv, write_csv, write_table
 from segmentkit.sources.history import HistoryTable
 from segmentkit.sources.schemas import (PAYMENT_SCHEMA, POTENTIALS_SCHEMA, SATISFACTION_SCHEMA,
                                         SCORES_SCHEMA, SEGMENTS_SCHEMA, SOURCE_SCHEMAS)
-from segmentkit.sources.tables import FrameTables, SourceTables, scratch_path, shared_dir
+from segmentkit.sources.tables import FrameTables, SourceTables, remove_owned, scratch_path, shared_dir
 
 DEFAULT = RunConfig()
 
@@ -85,11 +85,17 @@ def store_scores(spark: SparkSession, ex: Extracts, cfg: RunConfig, out: str,
 
 def segments_for(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT,
                  out: str | None = None) -> DataFrame:
-    """Labelled segments of one run date, computed from the source tables."""
-    out = out or scratch_path(spark, f"segments-{cfg.as_of.isoformat()}")
-    ex = store_extracts(spark, SourceTables(spark, source_dir), cfg, out)
-    scores = store_scores(spark, ex, cfg, out)
-    return _stored(spark, scoring.label_segments(scores, cfg), f"{out}/segmentation", SEGMENTS_SCHEMA)
+    """Labelled segments of one run date, computed from the source tables.
+
+    The extracts and scores stay under ``out``; without it only the segments are kept.
+    """
+    work = scratch_path(spark, "segments-work")
+    ex = store_extracts(spark, SourceTables(spark, source_dir), cfg, out or work)
+    scores = store_scores(spark, ex, cfg, out or work)
+    target = out or scratch_path(spark, f"segments-{cfg.as_of.isoformat()}")
+    segments = _stored(spark, scoring.label_segments(scores, cfg), f"{target}/segmentation", SEGMENTS_SCHEMA)
+    remove_owned(spark, work)
+    return segments
 
 
 # --- extracts ----------------------------------------------------------------------------
@@ -133,28 +139,34 @@ def run_extract_source_tables(spark: SparkSession, source_dir: str, cfg: RunConf
 
 
 def _extracts_for(spark, source_dir, cfg, name):
-    out = scratch_path(spark, name)
-    return store_extracts(spark, SourceTables(spark, source_dir), cfg, out), out
+    return store_extracts(spark, SourceTables(spark, source_dir), cfg, scratch_path(spark, name))
+
+
+def _scores_for(spark, source_dir, cfg, **how) -> DataFrame:
+    """Stored scores; the extracts and measures behind them are removed."""
+    work, out = scratch_path(spark, "scores-work"), scratch_path(spark, "scores")
+    ex = store_extracts(spark, SourceTables(spark, source_dir), cfg, work)
+    scores = store_scores(spark, ex, cfg, out, name="rfm_segmentation", **how)
+    for used in (work, f"{out}/rfm_segmentation_measures"):
+        remove_owned(spark, used)
+    return scores
 
 
 def run_score_providers(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Quartile scores of every eligible listing, stored as ``rfm_segmentation``."""
-    ex, out = _extracts_for(spark, source_dir, cfg, "scores")
-    return store_scores(spark, ex, cfg, out)
+    return _scores_for(spark, source_dir, cfg)
 
 
 def run_score_providers_per_row_recency(spark: SparkSession, source_dir: str,
                                         cfg: RunConfig = DEFAULT) -> DataFrame:
     """Scores with recency ranked by each listing's own latest contact."""
-    ex, out = _extracts_for(spark, source_dir, cfg, "scores-per-row")
-    return store_scores(spark, ex, cfg, out, recency="per_row")
+    return _scores_for(spark, source_dir, cfg, recency="per_row")
 
 
 def run_approx_provider_scores(spark: SparkSession, source_dir: str,
                                cfg: RunConfig = DEFAULT) -> DataFrame:
     """Scores against approximate cut points (fixed-size quantile summaries)."""
-    ex, out = _extracts_for(spark, source_dir, cfg, "scores-approx")
-    return store_scores(spark, ex, cfg, out, approximate=True)
+    return _scores_for(spark, source_dir, cfg, approximate=True)
 
 
 def _potentials_only(spark, source_dir, cfg):
@@ -164,7 +176,7 @@ def _potentials_only(spark, source_dir, cfg):
 def run_provider_score_features(spark: SparkSession, source_dir: str,
                                 cfg: RunConfig = DEFAULT) -> DataFrame:
     """The normalised scoring feature table."""
-    ex, _ = _extracts_for(spark, source_dir, cfg, "features")
+    ex = _extracts_for(spark, source_dir, cfg, "features")
     return scoring.provider_score_features(ex.potentials, ex.payment, ex.satisfaction, cfg)
 
 
@@ -445,9 +457,11 @@ def extract_payment_over_jdbc(spark: SparkSession, url: str, cfg: RunConfig = DE
 def merge_payment_extract(spark: SparkSession, source_dir: str, table, version: int,
                           cfg: RunConfig = DEFAULT) -> DataFrame:
     """Bring a stored payment extract (a keyed table) up to ``cfg.as_of``: insert new rows,
-    update changed rows and delete rows that left the extract."""
-    fresh = extracts.extract_payment(SourceTables(spark, source_dir), cfg)
-    stored, _ = table.merge_snapshot(fresh, version)
+    update changed rows and delete rows that left the extract. Only parts of the table with a
+    change are written."""
+    out = scratch_path(spark, "payment-merge")
+    stored, _ = table.merge_snapshot(store_payment(spark, SourceTables(spark, source_dir), cfg, out), version)
+    remove_owned(spark, out)
     return stored
 
 
@@ -473,11 +487,14 @@ def cut_point_drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
 def run_segment_cut_point_drift(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT,
                                 earlier: str = "2024-04-15") -> DataFrame:
     """How far the exact quartile cut points moved between an earlier run date and
-    ``cfg.as_of``; scores of different dates are on different scales, and this shows how much."""
+    ``cfg.as_of``; scores of different dates are on different scales, and this shows how much.
+    Each date counts the listings and contacts known by then."""
     cuts = []
     for day_cfg in (cfg.at(earlier), cfg):
-        pot = _potentials_only(spark, source_dir, day_cfg)
-        cuts.append(scoring.measure_cut_points(scoring.listing_measures(pot, day_cfg)))
+        out = scratch_path(spark, "drift")
+        known = extracts.known_before(SourceTables(spark, source_dir), day_cfg.as_of)
+        measures = scoring.listing_measures(store_potentials(spark, known, day_cfg, out), day_cfg)
+        cuts.append(scoring.measure_cut_points(_stored(spark, measures, f"{out}/measures", None)))
     return cut_point_drift(cuts[0], cuts[1])
 
 

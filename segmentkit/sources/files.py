@@ -122,20 +122,21 @@ def table_sizes(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def sql_statements(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The statement in each ``.sql`` file directly inside ``folder``, by file stem."""
+    statements = {}
+    for path in sorted(list_folder(spark, folder, files_only=True)):
+        stem, dot, ext = path.rstrip("/").rsplit("/", 1)[-1].rpartition(".")
+        if dot and ext.lower() == "sql":
+            statements[stem] = spark.read.text(path, wholetext=True).first()[0].strip().rstrip(";")
+    return statements
+
+
 def run_sql_folder(spark: SparkSession, folder: str, out_dir: str,
                    args: dict | None = None) -> dict[str, DataFrame]:
     """Run every ``.sql`` file directly inside ``folder`` with Spark SQL (named parameters from
     ``args``) and store each result as Parquet under ``out_dir/<file stem>``, replacing an
     earlier result of that name. Only the statement text reaches the driver; each result is
     computed and written by the executors. Returns the stored results by name."""
-    results = {}
-    for path in sorted(list_folder(spark, folder, files_only=True)):
-        name = path.rstrip("/").rsplit("/", 1)[-1]
-        stem, dot, ext = name.rpartition(".")
-        if not dot or ext.lower() != "sql":
-            continue
-        text = spark.read.text(path, wholetext=True).first()[0]
-        target = f"{out_dir}/{stem}"
-        write_table(spark.sql(text.strip().rstrip(";"), args=args or None), target)
-        results[stem] = spark.read.parquet(target)
-    return results
+    return {name: replace_table(spark, spark.sql(statement, args=args or None), f"{out_dir}/{name}")
+            for name, statement in sql_statements(spark, folder).items()}

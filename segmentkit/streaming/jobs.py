@@ -192,21 +192,30 @@ def stream_provider_contact_counts(spark: SparkSession, notes_dir: str, calls_di
                                    cfg: RunConfig = RunConfig(),
                                    files_per_batch: int | None = None) -> DataFrame:
     """Touches and qualifying calls after each listing start, kept current as both event
-    tables stream in. Each micro-batch counts its own events against every start (with the
-    day-bucketed counter, no range join) and adds them to the stored counts."""
+    tables stream in. The table begins with every start at zero. Each micro-batch counts its own
+    events against the starts of their customers (with the day-bucketed counter, no range join)
+    and adds them to the stored counts."""
     notes = event_stream(spark, notes_dir, SOURCE_SCHEMAS["customer_notifications"], files_per_batch) \
         .select("customer_id", "created_at", F.lit(True).alias("_touch"))
     calls = event_stream(spark, calls_dir, SOURCE_SCHEMAS["customer_calls"], files_per_batch) \
         .where(qualifying_call(F.col("talk_duration"), cfg.call_min_seconds)) \
         .select("customer_id", "created_at", F.lit(False).alias("_touch"))
-    starts = providers.select("customer_id", "product_started_at")
+    starts = providers.select("customer_id", "product_started_at").dropna()
     table = KeyedTable(spark, table_dir, ["customer_id", "product_started_at"], CONTACT_COUNTS_SCHEMA)
+    if table.latest() is None:
+        zero = F.lit(0).cast("long")
+        table.upsert(starts.distinct().withColumns({"touch_count": zero, "call_count": zero}), 0)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        contribution = count_events_after(
-            starts, batch, "customer_id", "product_started_at", "created_at",
-            kinds={"touch_count": F.col("_touch"), "call_count": ~F.col("_touch")})
-        table.upsert(contribution, batch_id + 1, _add_counts)
+        batch = batch.persist()
+        try:
+            contribution = count_events_after(
+                starts.join(batch.select("customer_id"), "customer_id", "left_semi"), batch,
+                "customer_id", "product_started_at", "created_at",
+                kinds={"touch_count": F.col("_touch"), "call_count": ~F.col("_touch")})
+            table.upsert(contribution, batch_id + 1, _add_counts)
+        finally:
+            batch.unpersist()
 
     _run(notes.unionByName(calls).writeStream.foreachBatch(merge), checkpoint_dir)
     return table.read()

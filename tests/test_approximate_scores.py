@@ -3,9 +3,13 @@ and scores that follow them."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 
 from segmentkit.plans import runs, scoring
+from segmentkit.plans.extracts import known_before
+from segmentkit.sources.tables import FrameTables
 
 
 def test_approx_cut_points_stay_within_the_rank_bound(spark, sf_mid):
@@ -35,16 +39,29 @@ def test_approx_scores_follow_their_cut_points(spark, sf_mid):
     assert same.mean() > 0.9
 
 
-def test_cut_point_drift_lines_up_two_run_dates(spark, sf_mid):
-    from segmentkit.config import RunConfig
+def test_cut_points_move_with_what_was_known(spark, sf_small):
+    drift = {r.measure: r for r in runs.run_segment_cut_point_drift(spark, sf_small).collect()}
+    assert set(drift) == {"Recency", "Frequency", "Monetary"}
+    assert drift["Frequency"].q25_change != 0
+
+
+def test_cut_point_changes(spark):
+    schema = "measure string, q25 double, q50 double, q75 double, present long"
+    earlier = spark.createDataFrame([("Recency", 1.0, 2.0, 4.0, 9), ("Monetary", None, None, None, 0)], schema)
+    later = spark.createDataFrame([("Recency", 1.5, 2.0, 3.0, 10), ("Monetary", 1.0, 1.0, 1.0, 1)], schema)
+    rows = {r.measure: r for r in runs.cut_point_drift(earlier, later).collect()}
+    assert [rows["Recency"][f"{q}_change"] for q in ("q25", "q50", "q75")] == [0.5, 0.0, -1.0]
+    assert rows["Monetary"].q50_change is None and rows["Monetary"].present_to == 1
+
 
-    drift = {r.measure: r for r in runs.run_segment_cut_point_drift(spark, sf_mid).collect()}
-    for day, suffix in (("2024-04-15", "from"), ("2024-07-15", "to")):
-        cfg = RunConfig().at(day)
-        pot = runs.run_extract_potentials(spark, sf_mid, cfg)
-        for r in scoring.measure_cut_points(scoring.listing_measures(pot, cfg)).collect():
-            assert getattr(drift[r.measure], f"q50_{suffix}") == r.q50
-            assert getattr(drift[r.measure], f"present_{suffix}") == r.present
-    for r in drift.values():
-        if r.q50_from is not None and r.q50_to is not None:
-            assert r.q50_change == r.q50_to - r.q50_from
+def test_only_earlier_listings_and_contacts_are_known(spark):
+    at = dt.datetime
+    frames = {name: spark.createDataFrame([(k, t) for k, t in enumerate((at(2024, 4, 14, 23), at(2024, 4, 15), None))],
+                                          f"id int, {column} timestamp_ntz")
+              for name, column in (("providers", "product_started_at"), ("customer_notifications", "created_at"),
+                                   ("customer_calls", "created_at"), ("customer_users", "last_seen_at"),
+                                   ("customer_agreements", "deleted_at"))}
+    known = known_before(FrameTables(frames), "2024-04-15")
+    kept = {name: sorted(r.id for r in known[name].collect()) for name in frames}
+    assert kept == {"providers": [0, 2], "customer_notifications": [0], "customer_calls": [0],
+                    "customer_users": [0, 1, 2], "customer_agreements": [0, 1, 2]}

@@ -4,6 +4,8 @@ with constant, all-NULL and mixed columns."""
 from __future__ import annotations
 
 import math
+import os
+import tempfile
 
 import numpy as np
 import pytest
@@ -146,3 +148,18 @@ def test_approx_distinct_within_five_percent(spark, sf_mid):
     for r in profile.approx_distinct(calls, 0.01).collect():
         exact = frame[r.column_name].dropna().nunique()
         assert abs(r.approx_distinct - exact) <= 0.05 * exact
+
+
+def test_profiles_of_each_table_are_stored(spark):
+    from segmentkit.plans.profiling import profile_tables
+
+    out = os.path.join(tempfile.mkdtemp(), "profiles")
+    tables = {"a": spark.createDataFrame([(1, "x"), (1, "x"), (3, None)], "n int, t string"),
+              "b": spark.createDataFrame([], "n int")}
+    rows = {r.table_name: (r.row_count, r.column_count, r.duplicate_rows) for r in profile_tables(spark, tables, out).collect()}
+    assert rows == {"a": (3, 2, 1), "b": (0, 1, 0)}
+    columns = {r.column_name: (r.missing, r.distinct_values) for r in spark.read.parquet(f"{out}/a/columns").collect()}
+    assert columns == {"n": (0, 2), "t": (1, 1)}
+    numeric = spark.read.parquet(f"{out}/a/numeric").first()
+    assert (numeric.column_name, numeric.q50) == ("n", 1.0)
+    assert spark.read.parquet(f"{out}/b/columns").first().distinct_values == 0

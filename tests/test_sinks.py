@@ -179,3 +179,30 @@ def test_best_tier_that_fell_between_two_dates(spark):
     rose = customer_tier_changes(history, "2024-07-15", "2024-04-15").collect()
     assert [tuple(r) for r in rose] == [(3, top, low)]
     assert [r["customer_id"] for r in latest_snapshot(history).collect()] == [3]
+
+
+def test_sql_folder_inside_a_database(spark):
+    url = f"jdbc:derby:memory:q{uuid.uuid4().hex[:8]};create=true"
+    folder, out = tempfile.mkdtemp(), os.path.join(tempfile.mkdtemp(), "out")
+    schema = SOURCE_SCHEMAS["config"]
+    csv = os.path.join(tempfile.mkdtemp(), "codes")
+    write_csv(spark.createDataFrame([("city", 1, "a"), ("city", 2, None), ("kind", 1, "b")], schema), csv)
+    jdbc.load_csv(spark, csv, schema, url, "codes")
+    jdbc.load_csv(spark, csv, schema, url, "codes")
+    for name, statement in (("cities", "SELECT * FROM codes WHERE \"item_type\" LIKE 'city';\n"),
+                            ("kinds", 'SELECT "item_id" AS code, COUNT(*) AS n FROM codes GROUP BY "item_id"')):
+        with open(os.path.join(folder, f"{name}.sql"), "w", encoding="utf-8") as file:
+            file.write(statement)
+    results = jdbc.run_sql_folder(spark, url, folder, out)
+    assert sorted(tuple(r) for r in results["kinds"].collect()) == [(1, 4), (2, 2)]
+    assert spark.read.parquet(f"{out}/cities").count() == 4
+
+
+def test_a_missing_database_is_no_missing_table(spark):
+    with pytest.raises(Exception, match="not found|does not exist"):
+        jdbc.table_exists(spark, f"jdbc:derby:memory:none{uuid.uuid4().hex[:8]}", "segments")
+
+
+def test_names_are_quoted_as_each_database_expects(spark):
+    quoted = {url: jdbc.quoted(spark, url, "id") for url in ("jdbc:mysql://host/db", "jdbc:postgresql://host/db")}
+    assert list(quoted.values()) == ["`id`", '"id"']

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from itertools import zip_longest
 import os
+from pathlib import Path
 import tempfile
 
 import pytest
@@ -129,3 +130,38 @@ def test_replayed_batches_are_applied_once(spark):
     table.upsert(batch, 2, add)
     table.upsert(batch, 2, add)
     assert sorted(table.read().collect(), key=str) == sorted([(1, 4), (None, 2)], key=str)
+
+
+def part_files(folder):
+    return {f: f.stat().st_mtime_ns for f in Path(folder).rglob("key_part=*/*.parquet")}
+
+
+def test_merges_write_only_parts_with_changes(spark):
+    schema = "k long, t string"
+    folder = os.path.join(tempfile.mkdtemp(), "t")
+    rows = {k: str(k) for k in range(200)} | {None: "none"}
+
+    def frame():
+        return spark.createDataFrame(list(rows.items()), schema)
+
+    table = KeyedTable(spark, folder, ["k"], frame().schema, parts=8)
+    stored, counts = table.merge_snapshot(frame(), 1)
+    assert counts == {"inserted": 201, "updated": 0, "deleted": 0, "unchanged": 0}
+    before = part_files(folder)
+    assert len(before) == 8
+    rows[7] = "new"
+    stored, counts = table.merge_snapshot(frame(), 2)
+    assert counts["updated"] == 1 and counts["unchanged"] == 200
+    after = part_files(folder)
+    assert before.items() <= after.items() and len(after) == 9
+    assert dict(map(tuple, stored.collect())) == rows
+    del rows[None], rows[8]
+    stored, counts = table.merge_snapshot(frame(), 3)
+    assert counts["deleted"] == 2 and dict(map(tuple, stored.collect())) == rows
+    assert table.merge_snapshot(frame(), 4)[1]["unchanged"] == len(rows)
+    again = KeyedTable(spark, folder, ["k"], frame().schema)  # keeps the table's own parts
+    rows |= {9: "nine", None: "back"}
+    stored = again.upsert(spark.createDataFrame([(9, "nine"), (None, "back")], schema), 5)
+    assert again.parts == 8 and dict(map(tuple, stored.collect())) == rows
+    assert again.merge_snapshot(frame().limit(0), 6)[0].count() == 0 and again.read().count() == 0
+    assert table.read(5).count() == len(rows)
