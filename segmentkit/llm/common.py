@@ -26,15 +26,24 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def set_aside(frame: DataFrame, *used: str) -> DataFrame:
+    """``frame`` with numbers for names, but for the columns in ``used``.
+
+    A job may then add working columns without a clash. ``toDF`` gives the names back.
+    """
+    return frame.toDF(*[name if name in used else f"_{k}" for k, name in enumerate(frame.columns)])
+
+
 def keep_rows(documents: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows of ``documents`` whose text ``keep`` accepts, with all their columns.
 
     ``keep`` gets the text column of one Arrow batch and returns a boolean for each row.
     """
-    at = documents.columns.index("text")
+    names, at = documents.columns, documents.columns.index("text")
+    documents = set_aside(documents)
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(keep(batch.column(at)), pa.bool_()))
 
-    return documents.mapInArrow(filtered, documents.schema)
+    return documents.mapInArrow(filtered, documents.schema).toDF(*names)

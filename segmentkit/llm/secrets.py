@@ -117,7 +117,7 @@ def span_list(spans: Column) -> Column:
 def redact_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
     """``documents`` with each secret in ``text`` replaced by MARK; ``n_chars`` follows if present."""
     names = documents.columns
-    found = documents.select(F.struct(*names).alias("_row"), secret_spans(F.col("text"), ratios).alias("_secrets"))
+    found = documents.select(F.struct("*").alias("_row"), secret_spans(F.col("text"), ratios).alias("_secrets"))
     cleaned = found.select("_row", cut_out(F.col("_row.text"), F.col("_secrets"), MARK).alias("_text"))
     changed = {"text": F.col("_text"),
                "n_chars": F.when(F.col("_text") == F.col("_row.text"), F.col("_row.n_chars"))

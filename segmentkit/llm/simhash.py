@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmentkit.llm.common import stored
+from segmentkit.llm.common import set_aside, stored
 from segmentkit.llm.components import connected_components
 
 SEED = 42
@@ -167,10 +167,11 @@ def keep_one_of_each(documents: DataFrame, shingle: int = 4, radius: int = 4) ->
             .agg(F.min("text_hash").alias("_hash"), F.count(F.lit(1)).alias("_rows"))
             .select(F.col("_g0").alias("_id"), "_hash", "_rows"))
     names = documents.columns
+    documents = set_aside(documents, "doc_id", "text")
     joined = documents.join(kept, documents["doc_id"].eqNullSafe(kept["_id"])
                             & (F.xxhash64(documents["text"]) == kept["_hash"]))
-    out = [documents[n] for n in names]
+    out = [documents[n] for n in documents.columns]
     if kept.where("_rows > 1").isEmpty():
-        return joined.select(*out)
+        return joined.select(*out).toDF(*names)
     once = joined.where("_rows > 1").dropDuplicates(["_id", "_hash"])
-    return joined.where("_rows = 1").select(*out).union(once.select(*out))
+    return joined.where("_rows = 1").select(*out).union(once.select(*out)).toDF(*names)
