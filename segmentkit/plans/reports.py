@@ -135,3 +135,17 @@ def contact_gap_report(segments: DataFrame, contacts: DataFrame, as_of, days: in
         F.count(F.lit(1)).cast("long").alias("listings"),
         F.count_if(stale).cast("long").alias("stale_listings")) \
         .withColumn("stale_share", F.col("stale_listings") / F.col("listings"))
+
+
+def customer_arrears(payment: DataFrame, as_of) -> DataFrame:
+    """Per customer with overdue invoices: their number, the amount owed, the earliest due date
+    and the days since. An invoice is overdue if it was due before ``as_of``, has no payment date
+    and is neither paid, cancelled nor refunded; one without a status counts as unpaid."""
+    day = F.lit(str(as_of)).cast("date")
+    settled = F.coalesce(F.lower("payment_status_id").isin("paid", "cancelled", "refunded"), F.lit(False))
+    overdue = payment.where((F.col("payment_due_date") < day) & F.col("payment_date").isNull() & ~settled)
+    return overdue.groupBy("customer_id").agg(
+        F.count(F.lit(1)).cast("long").alias("overdue_payments"),
+        F.sum("amount").alias("overdue_amount"),
+        F.min("payment_due_date").alias("oldest_due_date")) \
+        .withColumn("days_overdue", F.datediff(day, "oldest_due_date"))

@@ -13,16 +13,17 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentkit.config import RunConfig
 from segmentkit.operators.graph import connected_groups
 from segmentkit.operators.lookups import current_price, customer_lookups, qualifying_call
-from segmentkit.plans import checks, extracts, reports, scoring
+from segmentkit.plans import checks, contracts, extracts, reports, scoring
 from segmentkit.plans.models import customer_lapse_features, kmeans_segments, lapse_propensity
 from segmentkit.sources import jdbc
-from segmentkit.sources.files import read_csv, write_csv, write_table
+from segmentkit.sources.files import read_csv, table_sizes, write_csv, write_table
 from segmentkit.sources.history import HistoryTable
 from segmentkit.sources.schemas import (PAYMENT_SCHEMA, POTENTIALS_SCHEMA, SATISFACTION_SCHEMA,
                                         SCORES_SCHEMA, SEGMENTS_SCHEMA, SOURCE_SCHEMAS)
@@ -454,6 +455,14 @@ def extract_payment_over_jdbc(spark: SparkSession, url: str, cfg: RunConfig = DE
     return extracts.extract_payment(FrameTables(frames), cfg)
 
 
+def run_database_queries(spark: SparkSession, url: str, folder: str, out_dir: str,
+                         properties: dict | None = None) -> DataFrame:
+    """Run every SQL file of ``folder`` inside the database, store each result under ``out_dir`` by
+    the file's name and report the stored rows and columns."""
+    results = jdbc.run_sql_folder(spark, url, folder, out_dir, properties)
+    return table_sizes(results).withColumnRenamed("table_name", "query_name")
+
+
 def merge_payment_extract(spark: SparkSession, source_dir: str, table, version: int,
                           cfg: RunConfig = DEFAULT) -> DataFrame:
     """Bring a stored payment extract (a keyed table) up to ``cfg.as_of``: insert new rows,
@@ -515,3 +524,40 @@ def run_contact_gap_report(spark: SparkSession, source_dir: str, cfg: RunConfig
     contacts = t["customer_notifications"].select("customer_id", "created_at").union(
         calls.select("customer_id", "created_at"))
     return reports.contact_gap_report(segments_for(spark, source_dir, cfg), contacts, cfg.as_of, days)
+
+
+# --- contracts and arrears ---------------------------------------------------------------
+
+
+def run_customer_arrears(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Customers with overdue unpaid invoices: the amount owed and for how long."""
+    return reports.customer_arrears(extracts.extract_payment(SourceTables(spark, source_dir), cfg), cfg.as_of)
+
+
+def run_customer_contract_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's unbroken stretches under contract and the gaps between them."""
+    return contracts.contract_spans(SourceTables(spark, source_dir)["customer_agreement_terms"])
+
+
+def run_backtest_lapse_forecast(spark: SparkSession, source_dir: str, cutoff: str = "2024-03-31",
+                                horizon: int = 90, periods: int = 6, model_path: str | None = None) -> DataFrame:
+    """Each customer's chance, as forecast on ``cutoff``, to be without a contract on one of the
+    ``horizon`` days after it, beside what happened.
+
+    The forecast learns from ``periods`` earlier dates and from what was known by ``cutoff``. The
+    trained model is saved at ``model_path``, by default a new folder of the shared folder.
+    """
+    t = SourceTables(spark, source_dir)
+    terms, day = t["customer_agreement_terms"], dt.date.fromisoformat(cutoff)
+    known = terms.where(F.col("starts_on") <= F.lit(day))
+    touches = t["customer_notifications"].select("customer_id", "created_at").union(
+        t["customer_calls"].select("customer_id", "created_at"))
+    past, now = (spark.createDataFrame([(d,) for d in dates], "as_of date")
+                 for dates in (contracts.earlier_dates(day, horizon, periods), [day]))
+    path = model_path or scratch_path(spark, "lapse-model")
+    contracts.train_lapse_forecast(contracts.lapse_signals(known, touches, past, horizon),
+                                   contracts.lapses_after(known, past, horizon)).save(path)
+    chances = contracts.forecast_lapses(contracts.lapse_signals(known, touches, now, horizon),
+                                        PipelineModel.load(path))
+    return chances.join(contracts.lapses_after(terms, now, horizon), ["customer_id", "as_of"]) \
+        .select("customer_id", "lapse_probability", "lapsed")

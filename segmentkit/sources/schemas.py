@@ -46,6 +46,9 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "customer_agreements": _schema(
         ("id", T.LongType()), ("customer_id", T.LongType()), ("status", T.StringType()),
         ("price", T.DoubleType()), ("deleted_at", TS)),
+    "customer_agreement_terms": _schema(
+        ("id", T.LongType()), ("customer_agreement_id", T.LongType()), ("customer_id", T.LongType()),
+        ("starts_on", T.DateType()), ("ends_on", T.DateType())),
     "customer_notifications": _schema(
         ("id", T.LongType()), ("customer_id", T.LongType()), ("provider_id", T.LongType()),
         ("created_at", TS), ("satisfaction_status", T.IntegerType())),

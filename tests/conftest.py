@@ -13,7 +13,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-SOURCE_TABLES = ["providers", "customer_agreements", "customer_notifications", "customer_calls",
+SOURCE_TABLES = ["providers", "customer_agreements", "customer_agreement_terms",
+                 "customer_notifications", "customer_calls",
                  "customer_users", "payments", "customer_payments", "provider_product_price",
                  "products", "product_feature", "product_price", "config"]
 

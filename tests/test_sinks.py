@@ -10,6 +10,7 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from segmentkit.config import TIERS
 from segmentkit.plans import runs
@@ -198,6 +199,18 @@ def test_sql_folder_inside_a_database(spark):
     assert spark.read.parquet(f"{out}/cities").count() == 4
 
 
+def test_a_malformed_csv_value_adds_no_rows(spark, tmp_path):
+    url, schema = f"jdbc:derby:memory:c{uuid.uuid4().hex[:8]};create=true", "id bigint, name string"
+    lines = [f"{k},text" for k in range(1000)]
+    for name, last in (("good", "1000,text"), ("bad", "oops,text")):  # the bad value is made up for the test
+        (tmp_path / f"{name}.csv").write_text("\n".join(["id,name", *lines, last]), encoding="utf-8")
+    load = [str(tmp_path / "good.csv"), StructType.fromDDL(schema), url, "loaded"]
+    jdbc.load_csv(spark, *load)
+    with pytest.raises(Exception, match="oops|MALFORMED|malformed"):
+        jdbc.load_csv(spark, str(tmp_path / "bad.csv"), *load[1:])
+    assert jdbc.read_table(spark, url, "loaded").count() == 1001
+
+
 def test_a_missing_database_is_no_missing_table(spark):
     with pytest.raises(Exception, match="not found|does not exist"):
         jdbc.table_exists(spark, f"jdbc:derby:memory:none{uuid.uuid4().hex[:8]}", "segments")
