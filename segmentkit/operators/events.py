@@ -53,8 +53,9 @@ def count_events_after(starts: DataFrame, events: DataFrame, key: str, start: st
              .select(key, "_day", "_mk", *[F.sum(k).over(by_day).alias(f"_later{k}") for k in ks])
              .where(F.col("_mk") == 1).drop("_mk"))
 
-    # Events on the start's own day, ranked against the start.
+    # Events on the start's own day, ranked against the start; those of one moment count as one row.
     same_day_events = (e.join(start_days, [key, "_day"], "left_semi")
+                       .groupBy(key, "_day", "_t").agg(*[F.sum(k).alias(k) for k in ks])
                        .withColumn("_salt", F.pmod(F.xxhash64("_t"), F.lit(salts)).cast("int"))
                        .withColumn("_mk", F.lit(0)))
     markers = (s.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
