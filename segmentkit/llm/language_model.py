@@ -1,11 +1,11 @@
-"""Language-model scores: a log-bilinear neural model over word classes, and corpus counts.
+"""Language-model scores: a log-bilinear neural model over words and word classes, and corpus counts.
 
 Words fall into classes by their last two bytes, which tell languages and word forms apart. The
 neural model predicts a token's class from the classes of the two tokens before it: context
 matrices turn their vectors into a prediction, whose products with all class vectors give the
 scores. It is trained by noise-contrastive estimation on class triples counted over the whole
-training corpus. Within its class a word has its smoothed share of the corpus counts, so that
-all probabilities sum up to one.
+training corpus. Within its class a word has its smoothed share of the corpus counts. Vectors of
+the frequent words then shift both by the words before the token. All probabilities sum up to one.
 
 Words are known by 64-bit hashes. Frequent words are looked up in a table of bounded size that
 every task holds; all others are joined with the corpus counts.
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from segmentkit.llm import bytetext
 from segmentkit.llm.common import stored
+from segmentkit.llm.word_vectors import WordVectors, train_vectors
 
 CLASSES = 64  # class 0 is the end of a text, which also stands before its first word
 END = np.int64(0)  # the end's hash
@@ -125,13 +126,14 @@ class LanguageModel:
 
     ``tokens`` and ``words`` are the corpus's tokens and distinct tokens, ``class_size`` log10 of
     each class's tokens and words plus one. ``head`` are the hashes of the frequent words in
-    order, ``head_counts`` their counts.
+    order, ``head_counts`` their counts. ``vectors`` are those of the most frequent words.
     """
 
     classes: np.ndarray
     class_size: np.ndarray
     head: np.ndarray
     head_counts: np.ndarray
+    vectors: WordVectors
     tokens: int
     words: int
     counts: DataFrame
@@ -167,9 +169,12 @@ def train_language_model(documents: DataFrame) -> LanguageModel:
         if (room := room - r["count"]) < 0:
             break
         least = r["step"]
-    head = words.where(step >= least).select("word", "n").toArrow().sort_by("word")
-    return LanguageModel(classes.reshape(-1, CLASSES), np.log10(size + 1), head["word"].to_numpy(),
-                         head["n"].to_numpy(), tokens, distinct,
+    head = words.where(step >= least).toArrow().sort_by("word")
+    classes, known, n = classes.reshape(-1, CLASSES), head["word"].to_numpy(), head["n"].to_numpy()
+    vectors = train_vectors(
+        documents, tokens, WordVectors.untrained(known, head["class"].to_numpy(), n, size + 1, 10.0 ** classes),
+        lambda column: ((w, c, t) for _, _, w, c, t in _tokens(column)))
+    return LanguageModel(classes, np.log10(size + 1), known, n, vectors, tokens, distinct,
                          words.where(step < least).select("word", "n"))
 
 
@@ -181,11 +186,11 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     empty and consists of its end.
     """
     shared = documents.sparkSession.sparkContext.broadcast(
-        (model.classes, model.class_size, model.head, model.head_counts))
+        (model.classes, model.class_size, model.head, model.head_counts, model.vectors))
     known_all = math.log10(model.tokens + model.words + 1)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, class_size, head, head_counts = shared.value
+        classes, class_size, head, head_counts, vectors = shared.value
         logs = np.log10(head_counts + 1.0)
         for batch in batches:
             for first, text, words, kinds, context in _tokens(batch.column(1)):
@@ -193,6 +198,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 at = np.minimum(np.searchsorted(head, words), max(0, len(head) - 1))
                 hit = head[at] == words if len(head) else np.zeros(len(words), bool)
                 share = np.where(hit, logs[at], 0.0) if len(head) else np.zeros(len(words))
+                inside = classes[context, kinds] - class_size[kinds] + vectors.gains(words, kinds, context)
                 tail = np.flatnonzero(~hit)
                 cuts = np.searchsorted(text[tail], np.arange(n + 1))
                 total = np.bincount(text, minlength=n)
@@ -200,7 +206,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     [batch.column(0).slice(first, n), pa.array(total, pa.int64()),
                      pa.array(np.bincount(text, hit, n).astype(np.int64)),
                      pa.array(np.bincount(text, share, n) - total * known_all),
-                     pa.array(np.bincount(text, share + classes[context, kinds] - class_size[kinds], n)),
+                     pa.array(np.bincount(text, share + inside, n)),
                      pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(words[tail], pa.int64()))],
                     ["doc_id", "n_tokens", "n_known", "base_score", "score", "tail"])
 
