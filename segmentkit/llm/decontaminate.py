@@ -13,6 +13,7 @@ one passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ def _keys(words: np.ndarray) -> np.ndarray:
 class Passages:
     """The suffixes of a block of benchmark texts that start a passage."""
 
-    def __init__(self, items: list[str], texts: list[np.ndarray], window: int):
+    def __init__(self, items: list[str | None], texts: list[np.ndarray], window: int):
         self.items = items
         self.words = np.concatenate([*texts, np.empty(0, np.uint64)])
         sizes = np.array([len(t) for t in texts], np.int64)
@@ -95,10 +96,12 @@ def benchmark_passages(benchmark: DataFrame, window: int = 10) -> list[Passages]
     """The passages of ``benchmark`` (item_id, text), in blocks of at most BLOCK_WORDS words.
 
     A single longer text makes a block of its own. Null and wordless texts have no passages.
+    Texts without an id come last, so that of equal matches one with an id is named.
     """
     blocks, items, texts = [], [], []
     rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
-    for row in rows.where(F.col("item_id").isNotNull()).toLocalIterator():
+    named = F.col("item_id").isNotNull()
+    for row in chain(rows.where(named).toLocalIterator(), rows.where(~named).toLocalIterator()):
         found = [words for _, _, words, _ in _words(pa.array([row["text"]], pa.string()))]
         if items and sum(map(len, texts)) + sum(map(len, found)) > BLOCK_WORDS:
             blocks.append(Passages(items, texts, window))
@@ -130,7 +133,7 @@ def _found(column: pa.Array, blocks: list) -> dict[str, list]:
         hit = np.append(0, np.cumsum(np.cumsum(cover[:-1]) > 0))
         out["n_words"] += np.diff(cuts).tolist()
         out["hits"] += np.diff(hit[cuts]).tolist()
-        out["items"] += [sorted(x) for x in items]
+        out["items"] += [sorted(x - {None}) for x in items]
         for name, values in zip(("longest", "longest_item", "longest_start"), zip(*best, strict=True), strict=True):
             out[name] += values
     return out
@@ -142,7 +145,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     Returns doc_id, n_words, n_hit (words inside any passage), items (ids of benchmark texts
     with a passage in the document, as sorted strings), longest_match (words of the longest
     verbatim match), longest_item and longest_start (the benchmark text it comes from and the
-    document word it starts at; null without a match). A null text has no words.
+    document word it starts at; null without a match). A null text has no words. Benchmark texts
+    without an id count in all but the ids.
     """
     context = documents.sparkSession.sparkContext
     blocks = [context.broadcast(b) for b in benchmark_passages(benchmark, window)]
