@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentkit.llm import decontaminate, language_model, mixing, pii, quality, repeats, secrets, simhash, token_counts, topk
+from segmentkit.llm import decontaminate, language_model, mixing, pii, quality, repeats, secrets, simhash, token_counts, token_records, topk
 from segmentkit.llm.common import read_table
 from segmentkit.llm.spans import find_spans
 
@@ -121,3 +121,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return kept.select("doc_id", (F.length("kept") + removed).cast("long").alias("n_bytes"), removed.alias("n_removed"),
                        F.size("repeats").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every document starts in the token files, with its number of ids and their checksum.
+
+    ``tokenizer`` is the path of a word tokenizer's settings; by default the one in the folder
+    that the environment variable TOKENIZER_DIR names.
+    """
+    index = token_records.write_token_records(
+        read_table(spark, folder, "documents"), tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_records.read_token_records(index).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
