@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,8 +29,8 @@ from tokenizers import Tokenizer
 from segmentkit.llm.common import stored
 from segmentkit.sources.tables import scratch_path
 
-SLICE_BYTES = 4 << 20  # text encoded, or records read, at once
-CACHED_PIECES = 300_000
+SLICE_BYTES = 6 << 20  # text encoded, or records read, at once
+CACHED_PIECES = 200_000
 BLOCK = 256  # bytes whose checksums numpy works out side by side
 
 
@@ -86,6 +88,12 @@ def _expand(bounds: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.arange(int(counts.sum())) + np.repeat(bounds[codes] - before, counts), counts
 
 
+#: Bytes as the characters that stand for them in byte-level vocabularies: printable ones as
+#: themselves, the others counted on from 256.
+PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - {*PRINTABLE}))}
+
+
 class WordwiseEncoder:
     """Encodes texts by encoding each distinct word once.
 
@@ -94,16 +102,36 @@ class WordwiseEncoder:
     """
 
     def __init__(self, settings: str):
-        self.tokenizer, self.known = Tokenizer.from_str(settings), {}
-
-    def _piece_ids(self, pieces: list[str]) -> list[list[int]]:
+        self.tokenizer = Tokenizer.from_str(settings)
+        self.model = self.tokenizer.model
+        self.known, self.older = {}, {}
+        words = ["plain", "größe", "élève", "x"]  # letters only: these may skip all but the vocabulary
+        self.direct = [self._letters(w) for w in words] == self._whole(words)
+
+    def _letters(self, word: str) -> bytes:
+        shown = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
+
+    def _whole(self, words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes()
+                for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece. Those met lately stay known, up to twice CACHED_PIECES of them."""
         if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        new = [p for p in pieces if p not in self.known]
-        for k in range(0, len(new), 20_000):
-            part = new[k:k + 20_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update(zip(part, (e.ids for e in found), strict=True))
+            self.known, self.older = {}, self.known
+        others = []
+        for piece in pieces:
+            if piece not in self.known:
+                if piece in self.older:
+                    self.known[piece] = self.older[piece]
+                elif self.direct and (low := piece.lower()).isalpha() and max(low) < "\u0180":
+                    self.known[piece] = self._letters(low)
+                else:
+                    others.append(piece)
+        for k in range(0, len(others), 5000):
+            part = others[k:k + 5000]
+            self.known.update(zip(part, self._whole(part), strict=True))
         return [self.known[p] for p in pieces]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -117,8 +145,8 @@ class WordwiseEncoder:
             pc.replace_substring_regex(plain, r"([\p{L}\p{N}])([.,;:!?]+)$", r"\1 \2"))
         pieces = split_words.flatten().dictionary_encode()
         ids = self._piece_ids(pieces.dictionary.to_pylist())
-        bounds = np.cumsum([0, *map(len, ids)])
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(bounds[-1]))
+        bounds = np.cumsum([0, *map(len, ids)]) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         at, counts = _expand(bounds, pieces.indices.to_numpy())
         flat, counts = flat[at], np.append(0, np.cumsum(counts))
         word_bounds = counts[split_words.offsets.to_numpy() - split_words.offsets[0].as_py()]
@@ -127,6 +155,12 @@ class WordwiseEncoder:
         return flat[at], ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
 
+@lru_cache(maxsize=1)
+def _encoder(settings: str) -> WordwiseEncoder:
+    """The encoder stays with the Python worker, so that later tasks know its words."""
+    return WordwiseEncoder(settings)
+
+
 def _slices(column: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """Runs of whole texts of about SLICE_BYTES, each with the index of its first text."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -161,7 +195,7 @@ def write_token_records(documents: DataFrame, tokenizer_file: str, end_id: int =
     settings = spark.sparkContext.broadcast(settings)
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = WordwiseEncoder(settings.value), TaskContext.get().partitionId()
+        encoder, shard = _encoder(settings.value), TaskContext.get().partitionId()
         store, path = _open_folder(folder)
         store.create_dir(path, recursive=True)
         name = f"{shard:06d}-{uuid.uuid4().hex}.tfrecord"
