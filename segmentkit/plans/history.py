@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from segmentkit.config import TIERS
 from segmentkit.functions import date_lit
+from segmentkit.operators.asof import latest_as_of
 
 
 def latest_snapshot(history: DataFrame) -> DataFrame:
@@ -60,3 +61,17 @@ def customer_tier_changes(history: DataFrame, from_date: dt.date | str, to_date:
     return best.where("_to < _from").select(
         "customer_id", F.element_at(names, F.col("_from").cast("int")).alias("from_tier"),
         F.element_at(names, F.col("_to").cast("int")).alias("to_tier"))
+
+
+def payment_tier_at_due_date(payment: DataFrame, history: DataFrame, tiers: tuple = TIERS) -> DataFrame:
+    """Each payment with the tier that its customer had when it fell due.
+
+    The latest snapshot on or before the due date that has the customer counts, and there the
+    customer's best tier; tier_date and tier are null if there is none.
+    """
+    names = F.array(*[F.lit(name) for _, _, name in sorted(tiers)])
+    best = history.groupBy("customer_id", F.col("date").alias("tier_date")) \
+        .agg(F.max(F.nullif(F.array_position(names, F.col("RFMScore_cat")), F.lit(0))).cast("int").alias("_best")) \
+        .select("customer_id", "tier_date", F.element_at(names, F.col("_best")).alias("tier"))
+    payments = payment.select("payment_id", "customer_id", "payment_due_date", "payment_delay")
+    return latest_as_of(payments, best, "customer_id", "payment_due_date", "tier_date")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentkit.functions import days_since, label_tier
+from segmentkit.operators.nearby import close_pairs
 
 
 def _counted(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -149,3 +150,22 @@ def customer_arrears(payment: DataFrame, as_of) -> DataFrame:
         F.sum("amount").alias("overdue_amount"),
         F.min("payment_due_date").alias("oldest_due_date")) \
         .withColumn("days_overdue", F.datediff(day, "oldest_due_date"))
+
+
+def nearby_listing_pairs(providers: DataFrame, radius: float = 1000.0) -> DataFrame:
+    """Listings under different ids at most ``radius`` metres apart: venues that may be listed twice.
+
+    Soft-deleted rows and unknown positions (null, or both coordinates 0) are left out.
+    same_customer and same_category tell whether the remaining rows of both ids share one.
+    """
+    placed = providers.where("deleted_at is null and map_lat is not null and map_lng is not null"
+                             " and not (map_lat = 0 and map_lng = 0)")
+    pairs = close_pairs(placed, "provider_id", "map_lat", "map_lng", radius)
+    shared = placed.groupBy("provider_id").agg(F.collect_set("customer_id").alias("customers"),
+                                               F.collect_set("category_id").alias("categories"))
+    a, b = ([F.col(c).alias(f"{side}_{c}") for c in shared.columns] for side in "ab")
+    return pairs.join(shared.select(*a), F.col("a") == F.col("a_provider_id")) \
+        .join(shared.select(*b), F.col("b") == F.col("b_provider_id")) \
+        .select(F.col("a").alias("provider_a"), F.col("b").alias("provider_b"), "distance_m",
+                F.arrays_overlap("a_customers", "b_customers").alias("same_customer"),
+                F.arrays_overlap("a_categories", "b_categories").alias("same_category"))

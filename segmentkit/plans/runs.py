@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from segmentkit.config import RunConfig
 from segmentkit.operators.graph import connected_groups
 from segmentkit.operators.lookups import current_price, customer_lookups, qualifying_call
-from segmentkit.plans import checks, contracts, extracts, reports, scoring
+from segmentkit.plans import changes, checks, contracts, delays, extracts, reports, scoring
 from segmentkit.plans.models import customer_lapse_features, kmeans_segments, lapse_propensity
 from segmentkit.sources import jdbc
 from segmentkit.sources.files import read_csv, table_sizes, write_csv, write_table
@@ -213,6 +213,24 @@ def run_label_segments(spark: SparkSession, source_dir: str, cfg: RunConfig = DE
     return segments_for(spark, source_dir, cfg)
 
 
+def segments_from_changes(spark: SparkSession, before, tables, potentials: DataFrame, out: str,
+                          cfg: RunConfig = DEFAULT) -> DataFrame:
+    """The day's labelled segments, with listing features worked out only where sources changed.
+
+    ``before`` and ``tables`` are the source tables as they were and as they are, ``potentials`` the
+    listing extract stored from ``before``. The extract of ``tables`` is stored under ``out``, for
+    the next day. ``recomputed`` marks the segments of customers with changed rows.
+    """
+    changed = _stored(spark, changes.changed_customers(before, tables), f"{out}/changed_customers", None)
+    carried = _stored(spark, changes.carry_potentials(potentials, changed, tables, cfg), f"{out}/potentials",
+                      POTENTIALS_SCHEMA)
+    ex = Extracts(carried, store_payment(spark, tables, cfg, out), store_satisfaction(spark, tables, cfg, out))
+    segments = scoring.label_segments(store_scores(spark, ex, cfg, out), cfg)
+    marked = segments.join(changed.withColumn("recomputed", F.lit(True)), "customer_id", "left") \
+        .select(*SEGMENTS_SCHEMA.fieldNames(), F.coalesce("recomputed", F.lit(False)).alias("recomputed"))
+    return _stored(spark, marked, f"{out}/segmentation", None)
+
+
 # --- publishing --------------------------------------------------------------------------
 
 
@@ -423,11 +441,14 @@ def run_agreement_lapse_propensity(spark: SparkSession, source_dir: str,
 # --- databases and stored extracts -------------------------------------------------------
 
 
-def publish_snapshot_jdbc(segments: DataFrame, url: str, table: str,
-                          properties: dict | None = None) -> None:
-    """Append a dated snapshot to a database history table, creating it on first write."""
-    jdbc.create_table(segments, url, table, properties)
-    jdbc.append(segments, url, table, properties)
+def publish_snapshot_jdbc(segments: DataFrame, url: str, table: str, properties: dict | None = None,
+                          replace_date: dt.date | str | None = None) -> None:
+    """Add a dated snapshot to a database history table, creating it on first write. By default a
+    repeated date is appended again; with ``replace_date`` that date's rows are replaced at once,
+    by none if the snapshot is empty."""
+    if isinstance(replace_date, str):
+        replace_date = dt.date.fromisoformat(replace_date)
+    jdbc.publish(segments, url, table, ("date", replace_date) if replace_date else None, properties)
 
 
 def read_history_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
@@ -526,9 +547,22 @@ def run_contact_gap_report(spark: SparkSession, source_dir: str, cfg: RunConfig
     return reports.contact_gap_report(segments_for(spark, source_dir, cfg), contacts, cfg.as_of, days)
 
 
+def run_nearby_listing_pairs(spark: SparkSession, source_dir: str, radius: float = 1000.0) -> DataFrame:
+    """Listings under different ids that lie at most ``radius`` metres apart."""
+    return reports.nearby_listing_pairs(SourceTables(spark, source_dir)["providers"], radius)
+
+
 # --- contracts and arrears ---------------------------------------------------------------
 
 
+def run_payment_delay_percentiles(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Median and 90th percentile of payment delays per month, quarter and year; the monthly
+    summaries behind them are stored."""
+    payment = extracts.extract_payment(SourceTables(spark, source_dir), cfg)
+    return delays.delay_percentiles(
+        _stored(spark, delays.summarise_delays(payment), f"{scratch_path(spark, 'delays')}/monthly", None))
+
+
 def run_customer_arrears(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Customers with overdue unpaid invoices: the amount owed and for how long."""
     return reports.customer_arrears(extracts.extract_payment(SourceTables(spark, source_dir), cfg), cfg.as_of)
