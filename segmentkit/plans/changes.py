@@ -45,4 +45,5 @@ def carry_potentials(potentials: DataFrame, changed: DataFrame, tables, cfg: Run
     since. Their features are extracted from their own rows alone; all others are carried over.
     """
     concerned = FrameTables({name: tables[name].join(changed, "customer_id", "left_semi") for name in FEATURE_SOURCES})
-    return potentials.join(changed, "customer_id", "left_anti").unionByName(extract_potentials(concerned, cfg))
+    carried = potentials.join(changed, "customer_id", "left_anti").select(*potentials.columns)
+    return carried.unionByName(extract_potentials(concerned, cfg))
