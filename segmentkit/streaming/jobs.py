@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from segmentkit.config import RunConfig
 from segmentkit.operators.events import count_events_after
 from segmentkit.operators.lookups import qualifying_call
+from segmentkit.operators.silences import event_spans, join_spans
 from segmentkit.plans.extracts import extract_payment
 from segmentkit.sources.keyed import KeyedTable
 from segmentkit.sources.schemas import PAYMENT_SCHEMA, SATISFACTION_SCHEMA, SOURCE_SCHEMAS, TS
@@ -219,3 +220,49 @@ def stream_provider_contact_counts(spark: SparkSession, notes_dir: str, calls_di
 
     _run(notes.unionByName(calls).writeStream.foreachBatch(merge), checkpoint_dir)
     return table.read()
+
+
+CONTACT_SPANS_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.LongType()), T.StructField("first_at", TS), T.StructField("last_at", TS)])
+CLOCK_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructField("latest_at", TS)])
+QUIET_SCHEMA = T.StructType([
+    T.StructField("customer_id", T.LongType()), T.StructField("last_contact_at", TS), T.StructField("alert_at", TS)])
+
+
+def stream_quiet_customers(spark: SparkSession, notes_dir: str, calls_dir: str, checkpoint_dir: str, table_dir: str,
+                           cfg: RunConfig = RunConfig(), days: int = 90, files_per_batch: int | None = None) -> DataFrame:
+    """Alerts for customers that had no touch or qualifying call for ``days`` days.
+
+    The time is the latest created_at of any event so far, so an alert is due without another
+    event of its customer. Events may arrive in any order and however late: the state keeps each
+    customer's spans of contact, a late contact extends or joins them, and an alert whose silence
+    it breaks is withdrawn. Under ``table_dir`` lie the spans, the time reached in each source and
+    the alerts; each batch writes its own version of them, so a repeated batch changes nothing.
+    """
+    notes = event_stream(spark, notes_dir, SOURCE_SCHEMAS["customer_notifications"], files_per_batch) \
+        .select("customer_id", "created_at", F.lit("notifications").alias("source"), F.lit(True).alias("_contact"))
+    calls = event_stream(spark, calls_dir, SOURCE_SCHEMAS["customer_calls"], files_per_batch) \
+        .select("customer_id", "created_at", F.lit("calls").alias("source"),
+                qualifying_call(F.col("talk_duration"), cfg.call_min_seconds).alias("_contact"))
+    spans = KeyedTable(spark, f"{table_dir}/spans", ["customer_id"], CONTACT_SPANS_SCHEMA)
+    clock = KeyedTable(spark, f"{table_dir}/clock", ["source"], CLOCK_SCHEMA, parts=1)
+    alerts = KeyedTable(spark, f"{table_dir}/alerts", ["customer_id", "last_contact_at"], QUIET_SCHEMA)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("source").agg(F.max("latest_at").alias("latest_at"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch, version = batch.persist(), batch_id + 1
+        try:
+            now = clock.upsert(latest(batch.withColumnRenamed("created_at", "latest_at")), version, latest) \
+                .agg(F.max("latest_at")).first()[0]
+            found = spans.upsert(event_spans(batch.where("_contact"), "customer_id", "created_at", days), version,
+                                 lambda rows: join_spans(rows, "customer_id", days))
+        finally:
+            batch.unpersist()
+        alert_at = F.col("last_at") + F.make_dt_interval(F.lit(days))
+        alerts.merge_snapshot(found.select("customer_id", F.col("last_at").alias("last_contact_at"), alert_at.alias("alert_at"))
+                              .where(F.col("alert_at") <= F.lit(now)), version)
+
+    _run(notes.unionByName(calls).writeStream.foreachBatch(merge), checkpoint_dir)
+    return alerts.read()
