@@ -12,8 +12,8 @@ one task, which does not scale to billions of rows. Instead:
    (``percentile_approx`` keeps a fixed-size summary per partition, merged on the reducer);
 2. a second pass counts the values below each bracket and groups the distinct values inside
    it (a number bounded by the summary's accuracy, not by n); a window over those reads off
-   v(i) and v(i+1). A bracket that turns out not to hold both target ranks is widened to the
-   whole range and ranked again, so the answer is exact in every case.
+   v(i) and v(i+1). A bracket that turns out not to hold both target ranks is widened step by
+   step and ranked again, so the answer is exact in every case.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 DEFAULT_PROBS = (0.25, 0.5, 0.75)
 DEFAULT_NAMES = ("q25", "q50", "q75")
 _ACCURACY = 100_000
-_MARGIN = 4.0 / _ACCURACY
+#: How far the bracket around a rank reaches, as a share of all values; the next one follows a miss.
+_MARGINS = (4.0 / _ACCURACY, 1e-3, 0.02, 1.0)
 
 
 def extrema(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -64,29 +65,15 @@ def exact_quantiles(long_df: DataFrame, groups: list[str], group: str = "group",
     spark = long_df.sparkSession
     vals = long_df.select(F.col(group).cast("string").alias("_g"),
                           F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    bounds = []
-    for p in probs:
-        bounds += [max(0.0, p - _MARGIN), min(1.0, p + _MARGIN)]
-
-    # 1. counts and approximate brackets: one small row per group.
-    summary = vals.groupBy("_g").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", F.array(*[F.lit(b) for b in bounds]), _ACCURACY).alias("_b")).collect()
-    targets = {}
-    for row in summary:
-        n = int(row["_n"])
-        for j, p in enumerate(probs):
-            h = float(p) * float(n - 1)
-            k_lo = int(math.floor(h))
-            targets[(row["_g"], j)] = dict(n=n, h=h, k_lo=k_lo, k_hi=min(k_lo + 1, n - 1),
-                                           lo=row["_b"][2 * j], hi=row["_b"][2 * j + 1])
-
-    # 2. rank the distinct values inside each bracket; widen a bracket that misses its ranks.
-    picked = _pick(spark, vals, targets)
-    missed = {key: dict(t, lo=None, hi=None) for key, t in targets.items()
-              if not picked[key]["ok"]}
-    if missed:
-        picked.update(_pick(spark, vals, missed))
+    # Counts and approximate brackets are one small row per group; then the distinct values inside
+    # each bracket are ranked. Only what missed its ranks goes on to the next margin.
+    targets, picked = {}, {}
+    for margin in _MARGINS:
+        tried = {key: t for key, t in _brackets(vals, probs, margin).items() if not picked.get(key, {}).get("ok")}
+        targets.update(tried)
+        picked.update(_pick(spark, vals, tried))
+        if all(p["ok"] for p in picked.values()):
+            break
 
     out = []
     for g in groups:
@@ -104,6 +91,24 @@ def exact_quantiles(long_df: DataFrame, groups: list[str], group: str = "group",
     return spark.createDataFrame(out, schema)
 
 
+def _brackets(vals: DataFrame, probs, margin: float) -> dict:
+    """For each (group, j): n, the exact position h of quantile j, the ranks k_lo and k_hi around it
+    and approximate values lo and hi that lie ``margin`` of all values below and above it."""
+    bounds = [b for p in probs for b in (max(0.0, p - margin), min(1.0, p + margin))]
+    summary = vals.groupBy("_g").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", F.array(*[F.lit(b) for b in bounds]), _ACCURACY).alias("_b")).collect()
+    targets = {}
+    for row in summary:
+        n = int(row["_n"])
+        for j, p in enumerate(probs):
+            h = float(p) * float(n - 1)
+            k_lo = int(math.floor(h))
+            targets[(row["_g"], j)] = dict(n=n, h=h, k_lo=k_lo, k_hi=min(k_lo + 1, n - 1),
+                                           lo=row["_b"][2 * j], hi=row["_b"][2 * j + 1])
+    return targets
+
+
 def _pick(spark: SparkSession, vals: DataFrame, targets: dict) -> dict:
     """For each (group, j) target: the values at ranks k_lo and k_hi, found among the distinct
     values inside the bracket [lo, hi] (NULL bounds are open), and whether the bracket held

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 LAPSE_SIGNALS = ["days_covered", "run_days", "run_terms", "earlier_runs", "longest_gap", "last_term_days",
                  "recent_contacts", "contacts", "days_since_contact"]
 
+NEVER_CONTACTED = 10_000  # days, longer than any history
+
 
 def contract_spans(terms: DataFrame, *more_keys: str) -> DataFrame:
     """Each customer's longest runs of consecutive days covered by a term, both ends inclusive.
@@ -49,8 +51,7 @@ def lapse_signals(terms: DataFrame, contacts: DataFrame, dates: DataFrame, horiz
     """What was known of each customer under contract on each date of ``dates``.
 
     Only terms that had started and contacts (customer_id, created_at) made by the end of that
-    day count. A customer never contacted has as many days since a contact as the longest
-    history has.
+    day count. A customer never contacted counts as last contacted NEVER_CONTACTED days ago.
     """
     dates = F.broadcast(dates)
     known = terms.join(dates, F.col("starts_on") <= F.col("as_of"))
@@ -74,7 +75,7 @@ def lapse_signals(terms: DataFrame, contacts: DataFrame, dates: DataFrame, horiz
         "last_term_days": F.datediff("last.ends_on", "last.starts_on"),
         "recent_contacts": F.coalesce("recent_contacts", F.lit(0)),
         "contacts": F.coalesce("contacts", F.lit(0)),
-        "days_since_contact": F.coalesce(F.datediff("as_of", "last_day"), F.lit(10_000)),
+        "days_since_contact": F.coalesce(F.datediff("as_of", "last_day"), F.lit(NEVER_CONTACTED)),
     }
     return (runs.join(last, ["customer_id", "as_of"]).join(touched, ["customer_id", "as_of"], "left")
             .select("customer_id", "as_of", *[c.cast("double").alias(name) for name, c in signals.items()]))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmentkit.functions import days_since, label_tier
+from segmentkit.functions import customer_class, days_since, label_tier
 from segmentkit.operators.nearby import close_pairs
 
 
@@ -30,7 +30,7 @@ def score_sum_distribution(scores: DataFrame) -> DataFrame:
 def customer_class_distribution(segments: DataFrame) -> DataFrame:
     """Listings per (Recency, Frequency, Monetary) label triple, with the joined class name."""
     counted = _counted(segments, ["Recency", "Frequency", "Monetary"])
-    return (counted.select(F.concat_ws("-", "Recency", "Frequency", "Monetary").alias("customer_class"),
+    return (counted.select(customer_class(*map(F.col, ("Recency", "Frequency", "Monetary"))).alias("customer_class"),
                            "Recency", "Frequency", "Monetary", "listings")
             .orderBy(F.desc("listings"), F.asc("customer_class")))
 

@@ -53,14 +53,21 @@ def write_csv(df: DataFrame, path: str, **options) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, **options) -> DataFrame:
     """Read headed CSV with a declared schema (types are never guessed unless ``schema`` is
-    None, when ``inferSchema`` is used as a fallback)."""
+    None, when ``inferSchema`` is used as a fallback).
+
+    By default values may hold line breaks, and one task reads a whole file. With
+    ``multiLine="false"`` large files without such values are read by several tasks."""
     opts = CSV_OPTIONS | READ_OPTIONS | options
     reader = spark.read.options(**opts)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
         reader = reader.schema(schema)
-    df = reader.csv(path)
+    return _unmarked(reader.csv(path))
+
+
+def _unmarked(df: DataFrame) -> DataFrame:
+    """Texts without the backslash that ``write_csv`` puts before those that read like its NULL."""
     return df.withColumns({f.name: F.regexp_replace(F.col(f"`{f.name}`"), r"^\\(\\+N)$", "$1")
                            for f in df.schema.fields if isinstance(f.dataType, T.StringType)})
 
@@ -89,11 +96,11 @@ def write_csv_dialect(df: DataFrame, path: str, sep: str = ",", quote: str = '"'
 
 
 def load_csv_directory(spark: SparkSession, folder: str,
-                       schemas: dict[str, T.StructType] | None = None) -> dict[str, DataFrame]:
+                       schemas: dict[str, T.StructType] | None = None, **options) -> dict[str, DataFrame]:
     """Each CSV file directly inside ``folder`` as its own lazy table, named after the file
     stem. Files with other extensions and subfolders are ignored. A table named in ``schemas``
-    is read with that schema; the others keep their header names as text columns. Only the
-    file listing reaches the driver, never the rows."""
+    is read with that schema; the others keep their header names as text columns. ``options``
+    are those of ``read_csv``. Only the file listing reaches the driver, never the rows."""
     tables = {}
     for path in sorted(list_folder(spark, folder, files_only=True)):
         name = path.rstrip("/").rsplit("/", 1)[-1]
@@ -102,9 +109,9 @@ def load_csv_directory(spark: SparkSession, folder: str,
             continue
         schema = (schemas or {}).get(stem)
         if schema is not None:
-            tables[stem] = read_csv(spark, path, schema)
+            tables[stem] = read_csv(spark, path, schema, **options)
         else:
-            tables[stem] = spark.read.options(**CSV_OPTIONS).csv(path)
+            tables[stem] = _unmarked(spark.read.options(**(CSV_OPTIONS | options)).csv(path))
     return tables
 
 

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from segmentkit.operators import stats
 from segmentkit.operators.stats import approx_quantiles, exact_quantiles
 
 
@@ -50,3 +51,19 @@ def test_large_groups_with_skew_and_ties(spark):
             assert q in set(x)
             lo, hi = np.searchsorted(x, q, "left"), np.searchsorted(x, q, "right")
             assert lo - 0.001 * n <= p * n <= hi + 0.001 * n
+
+
+def test_a_missed_bracket_widens_by_steps(spark, monkeypatch):
+    ranked, pick = [], stats._pick
+
+    def watched(spark, vals, targets):
+        ranked.append({key: vals.where(f"_v between {t['lo']} and {t['hi']}").count() for key, t in targets.items()})
+        return pick(spark, vals, targets)
+
+    monkeypatch.setattr(stats, "_MARGINS", (-0.1, *stats._MARGINS[1:]))  # the first bracket lies beside every rank
+    monkeypatch.setattr(stats, "_pick", watched)
+    values = np.random.default_rng(5).normal(0, 1, 20_000)
+    df = spark.createDataFrame([("a", float(v)) for v in values], "group string, value double")
+    row = exact_quantiles(df, ["a"]).first()
+    assert (row.q25, row.q50, row.q75) == pytest.approx(tuple(np.quantile(values, [0.25, 0.5, 0.75])), rel=1e-12)
+    assert len(ranked) == 2 and max(ranked[1].values()) < 100

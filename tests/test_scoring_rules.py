@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from segmentkit.config import RunConfig
+from segmentkit.functions import customer_class, split_class
 from segmentkit.plans import scoring
 from segmentkit.sources.schemas import (PAYMENT_SCHEMA, POTENTIALS_SCHEMA, SATISFACTION_SCHEMA,
                                         SCORES_SCHEMA)
@@ -142,3 +144,10 @@ def test_labels_and_tiers_are_configuration(spark):
     assert labelled[4].Recency == "Fresh-ish" and labelled[4].RFMScore_cat == "High"
     assert labelled[1].Recency == "Lost" and labelled[1].RFMScore_cat == "Low"
     assert labelled[3].Frequency == "Mükerrer" and labelled[3].RFMScore_cat == "Mid"
+
+
+def test_a_class_splits_into_its_names(spark):
+    row = spark.createDataFrame([("Tazecik", "Nadiren", "Gold")], "r string, f string, m string") \
+        .select(customer_class(F.col("r"), F.col("f"), F.col("m")).alias("c")) \
+        .select("c", *[split_class(F.col("c"), k).alias(f"p{k}") for k in range(4)]).first()
+    assert tuple(row) == ("Tazecik-Nadiren-Gold", "Tazecik", "Nadiren", "Gold", None)

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from helpers import rows_of
 from segmentkit.config import TIERS
 from segmentkit.plans import runs
 from segmentkit.plans.history import customer_tier_changes, latest_snapshot
@@ -197,6 +198,28 @@ def test_sql_folder_inside_a_database(spark):
     results = jdbc.run_sql_folder(spark, url, folder, out)
     assert sorted(tuple(r) for r in results["kinds"].collect()) == [(1, 4), (2, 2)]
     assert spark.read.parquet(f"{out}/cities").count() == 4
+    split = jdbc.run_sql_folder(spark, url, folder, f"{out}-ranges", partition_columns={"cities": "item_id"})
+    assert sorted(rows_of(split["cities"]), key=str) == sorted(rows_of(results["cities"]), key=str)
+
+
+def test_a_large_query_is_read_in_ranges(spark):
+    url = f"jdbc:derby:memory:l{uuid.uuid4().hex[:8]};create=true"
+    jdbc.append(spark.range(-40, 400).withColumn("half", F.col("id") / 2), url, "numbers")
+    query = 'SELECT "id", "half" FROM numbers WHERE "id" <> 7'
+    whole, ranges = jdbc.read_query(spark, url, query), jdbc.read_query(spark, url, query, None, "id", 4)
+    assert (whole.rdd.getNumPartitions(), ranges.rdd.getNumPartitions()) == (1, 4)
+    assert sorted(rows_of(ranges)) == sorted(rows_of(whole))
+    assert jdbc.read_query(spark, url, f'{query} AND "id" > 900', None, "id", 4).count() == 0
+
+
+def test_texts_like_the_null_mark_survive_without_a_schema(spark, tmp_path):
+    texts = [("\\N", "a"), ("\\\\N", ""), (None, "\\n"), ("N", None)]
+    write_csv(spark.createDataFrame(texts, "x string, y string").coalesce(1), str(tmp_path / "out"))
+    (tmp_path / "folder").mkdir()
+    next((tmp_path / "out").glob("part-*")).rename(tmp_path / "folder" / "texts.csv")
+    for options in ({}, {"multiLine": "false"}):
+        loaded = load_csv_directory(spark, str(tmp_path / "folder"), **options)["texts"]
+        assert sorted(map(tuple, loaded.collect()), key=str) == sorted(texts, key=str)
 
 
 def test_a_malformed_csv_value_adds_no_rows(spark, tmp_path):
