@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from segmentkit.llm import bytetext
 from segmentkit.llm.common import stored
-from segmentkit.llm.word_vectors import WordVectors, train_vectors
+from segmentkit.llm.word_vectors import WORDS, WordVectors, train_vectors
 
 CLASSES = 64  # class 0 is the end of a text, which also stands before its first word
 END = np.int64(0)  # the end's hash
@@ -139,8 +139,12 @@ class LanguageModel:
     counts: DataFrame
 
 
-def train_language_model(documents: DataFrame) -> LanguageModel:
-    """A model of the texts in ``documents``. Null texts count as empty; no rows are allowed."""
+def train_language_model(documents: DataFrame, vector_words: int = WORDS, passes: int = 1) -> LanguageModel:
+    """A model of the texts in ``documents``. Null texts count as empty; no rows are allowed.
+
+    The ``vector_words`` most frequent words get vectors of their own, learned in ``passes`` over
+    all texts. More of either fits the corpus more closely and takes longer.
+    """
     counts = stored(corpus_counts(documents), "word-counts")
     words = counts.where(F.col("class") != TRIPLE)
 
@@ -172,8 +176,8 @@ def train_language_model(documents: DataFrame) -> LanguageModel:
     head = words.where(step >= least).toArrow().sort_by("word")
     classes, known, n = classes.reshape(-1, CLASSES), head["word"].to_numpy(), head["n"].to_numpy()
     vectors = train_vectors(
-        documents, tokens, WordVectors.untrained(known, head["class"].to_numpy(), n, size + 1, 10.0 ** classes),
-        lambda column: ((w, c, t) for _, _, w, c, t in _tokens(column)))
+        documents, tokens, WordVectors.untrained(known, head["class"].to_numpy(), n, size + 1, 10.0 ** classes, vector_words),
+        lambda column: ((w, c, t) for _, _, w, c, t in _tokens(column)), passes)
     return LanguageModel(classes, np.log10(size + 1), known, n, vectors, tokens, distinct,
                          words.where(step < least).select("word", "n"))
 

@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentkit.llm.spans import find_spans, listed, overlaps
+from segmentkit.llm.spans import apart, find_spans, listed, overlaps
 
 OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 #: The strict kinds in the order they are listed. Possessive repeats and the look-behinds keep the
@@ -176,9 +176,10 @@ def find_personal_data(documents: DataFrame, judge: CandidateJudge) -> DataFrame
                             (loose_candidates(text) if judge.thresholds else F.lit(None)).alias("loose"))
     if not judge.thresholds:
         return both.select("doc_id", "strict", F.filter("strict", lambda s: F.lit(False)).alias("added"))
-    added = F.filter("loose", lambda c: judge.accepts(c) & ~overlaps(c, F.col("strict")))
-    return both.select("doc_id", "strict", F.transform(added, lambda c: F.struct(
-        *[c[n].alias(n) for n in ("kind", "rank", "start", "end", "found")])).alias("added"))
+    accepted = F.transform(F.filter("loose", judge.accepts), lambda c: F.struct(
+        *[c[n].alias(n) for n in ("kind", "rank", "start", "end", "found")]))
+    return both.select("doc_id", "strict", accepted.alias("accepted")) \
+        .select("doc_id", "strict", apart(F.col("accepted"), F.col("strict")).alias("added"))
 
 
 def span_list(spans: Column) -> Column:

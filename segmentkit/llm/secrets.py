@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentkit.llm.spans import cut_out, find_spans, listed, overlaps
+from segmentkit.llm.spans import apart, cut_out, find_spans, listed
 
 #: kind, pattern, group that counts, least length of that group.
 FORMATS = (
@@ -21,7 +21,9 @@ FORMATS = (
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
-RANDOM = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+#: Strings that the models judge. From 14 characters on they miss few random strings and take almost
+#: no word for one. Digits alone are numbers.
+RANDOM = r"(?<![A-Za-z0-9+/_=-])(?=[0-9]*[A-Za-z+/_=-])[A-Za-z0-9+/_=-]{14,}"
 FIRST_CODE, STATES = ord("+"), ord("z") - ord("+") + 2  # state 0 stands before the first character
 MIN_DISTINCT = 8  # rulers and runs of a few characters aren't judged
 LEAST_RATIO = math.log(1e4)  # one long string in ten thousand is taken to be a secret
@@ -105,8 +107,9 @@ def scan_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
     """(doc_id, secrets) for every row; the strings judged random leave out what a format found."""
     found = documents.select("doc_id", secret_spans(F.col("text"), ratios).alias("all"))
     known = F.filter("all", lambda s: s["kind"] != "random")
-    return found.select("doc_id", "all", known.alias("known")).select("doc_id", F.filter("all", lambda s: (
-        s["kind"] != "random") | ~overlaps(s, F.col("known"))).alias("secrets"))
+    judged = F.filter("all", lambda s: s["kind"] == "random")
+    return found.select("doc_id", known.alias("known"), judged.alias("judged")) \
+        .select("doc_id", F.concat("known", apart(F.col("judged"), F.col("known"))).alias("secrets"))
 
 
 def span_list(spans: Column) -> Column:

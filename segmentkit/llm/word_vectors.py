@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORDS = 1 << 12  # most words with vectors of their own
+WORDS = 1 << 12  # most words with vectors of their own, unless another number is asked for
 LEAST = 50  # occurrences that a word needs for them
 SIZE = 16  # of the vectors
 NOISE = 10.0  # noise tokens for each real one
@@ -29,8 +29,7 @@ DRAWN = 64  # noise words that the tokens of a class share in a training step
 RATE, LIMIT = 0.1, 1.5  # LIMIT bounds each weight, so that no exponential overflows
 BATCH = 1 << 14  # tokens in a training step
 CELLS = 1 << 17  # most products of tokens and words held at once
-ROUNDS = 8
-ROUND_TOKENS = 1 << 20  # a round takes a share of the texts if that leaves it so many tokens
+ROUNDS = 8  # in a pass over the corpus; each learns from a share of the texts of its own
 TASK_TOKENS = 1 << 19  # a task's texts in a round; each task sends all weights, so small ones cost too much
 SLICES = 32  # that the weights are averaged in
 
@@ -55,9 +54,12 @@ class WordVectors:
 
     @classmethod
     def untrained(cls, words: np.ndarray, kinds: np.ndarray, counts: np.ndarray, sizes: np.ndarray,
-                  chances: np.ndarray) -> WordVectors:
-        """Vectors without effect. ``kinds`` are the words' classes, ``sizes`` the classes' smoothed counts."""
-        often = np.argsort(-counts, kind="stable")[:WORDS]
+                  chances: np.ndarray, most: int = WORDS) -> WordVectors:
+        """Vectors without effect for the ``most`` frequent words.
+
+        ``kinds`` are the words' classes, ``sizes`` the classes' smoothed counts.
+        """
+        often = np.argsort(-counts, kind="stable")[:most]
         often = np.sort(often[counts[often] >= LEAST])
         words, kinds, counts = words[often], kinds[often], counts[often]
         cuts = np.append(0, np.cumsum(np.bincount(kinds, minlength=len(sizes)) + 1))
@@ -185,14 +187,14 @@ def _descend(part: np.ndarray, slopes: np.ndarray) -> None:
     part[:, :SIZE] = np.clip(moved, -LIMIT, LIMIT)
 
 
-def train_vectors(documents: DataFrame, tokens: int, start: WordVectors, read: Callable) -> WordVectors:
+def train_vectors(documents: DataFrame, tokens: int, start: WordVectors, read: Callable, passes: int = 1) -> WordVectors:
     """``start`` trained on all texts; ``read`` gives chunks of (words, classes, contexts) of a text column.
 
-    A small corpus is read in every round, a large one once in all rounds together.
+    Every text is learned from ``passes`` times, however large the corpus is.
     """
-    context, shares = documents.sparkSession.sparkContext, max(1, min(ROUNDS, tokens // ROUND_TOKENS))
-    share = F.coalesce(F.crc32("text") % shares, F.lit(0))
-    tasks = max(context.defaultParallelism, tokens // shares // TASK_TOKENS)
+    context = documents.sparkSession.sparkContext
+    share = F.coalesce(F.crc32("text") % ROUNDS, F.lit(0))
+    tasks = max(1, tokens // ROUNDS // TASK_TOKENS)
     kind = "slice int, n double, weights binary"
 
     def rows(n: float, slices: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -209,7 +211,7 @@ def train_vectors(documents: DataFrame, tokens: int, start: WordVectors, read: C
         for k in sums:
             yield rows(n[k], {k: sums[k] / n[k]})
 
-    for turn in range(ROUNDS):
+    for turn in range(ROUNDS * passes):
         shared = context.broadcast(start)
 
         def learned(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
@@ -221,7 +223,7 @@ def train_vectors(documents: DataFrame, tokens: int, start: WordVectors, read: C
             if n:
                 yield rows(n, dict(enumerate(np.array_split(own.weights.ravel(), SLICES))))
 
-        found = documents.where(share == turn % shares).select("text").coalesce(tasks).mapInArrow(learned, kind) \
+        found = documents.where(share == turn % ROUNDS).select("text").coalesce(tasks).mapInArrow(learned, kind) \
             .repartition("slice").mapInArrow(averaged, kind).collect()
         if found:
             found.sort(key=lambda r: r["slice"])
