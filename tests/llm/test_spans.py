@@ -47,8 +47,11 @@ def test_a_text_full_of_secrets_takes_no_longer_than_its_length(spark):
 
 def test_short_random_keys_are_judged(spark):
     # Made-up keys of 16 characters, beside words and a card-like number of that length.
-    words = "internationally responsibilities well-established quelquefois 4032835936481012 "
-    documents = spark.createDataFrame([(k, words * 3) for k in range(1000)], "doc_id long, text string")
+    rng, parts = random.Random(3), "inter nation al re spon sible well known quel que fois ver ant wort ung".split()
+    written = ["".join(rng.choices(parts, k=4)) for _ in range(500)]
+    written += [w.title() for w in written] + [w.upper() for w in written]
+    documents = spark.createDataFrame([(k, " ".join(rng.choices(written, k=60))) for k in range(1000)], "doc_id long, text string")
+    words = "Internationally responsibilities well-known quelquefois 4032835936481012"
     ratios = secrets.train_ratios(secrets.training_strings(documents))
     keys = ["k9Xv2QpL7mZtR4bW", "3f9a7c0be51d8264", "QX7ZK2M9VJ4TP8WD"]
     texts = spark.createDataFrame([(1, f"{words} {keys[0]} and {keys[1]}, {keys[2]}.")], "doc_id long, text string")
