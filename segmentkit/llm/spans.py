@@ -45,12 +45,10 @@ def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
 
     The text between the matches and the matches themselves give the positions by their lengths.
     """
-    between = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), 0)
-    value = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), group)
-    n = F.size(found)
-    parts = F.arrays_zip(F.slice(between, 1, n).alias("gap"), found.alias("found"), value.alias("value"),
-                         F.slice(between, 2, n).alias("next"))
+    def zipped(found: Column, between: Column) -> Column:
+        value = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), group)
+        return F.arrays_zip(F.slice(between, 1, F.size(found)).alias("gap"), found.alias("found"), value.alias("value"),
+                            F.slice(between, 2, F.size(found)).alias("next"))
 
     def placed(parts: Column) -> Column:
         sizes = F.transform(parts, lambda p: F.length(p["gap"]) + F.length(p["found"]))
@@ -59,7 +57,9 @@ def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
             p["value"].alias("value"), F.right(p["gap"], F.lit(CONTEXT)).alias("before"),
             F.left(p["next"], F.lit(1)).alias("after"))))
 
-    return F.when(text.rlike(pattern), _with(parts, placed).cast(SPAN)).otherwise(F.array().cast(SPAN))
+    spans = _with(F.regexp_extract_all(text, F.lit(pattern), 0), lambda found: _with(
+        F.split(text, pattern, -1), lambda between: _with(zipped(found, between), placed)))
+    return F.when(text.rlike(pattern), spans.cast(SPAN)).otherwise(F.array().cast(SPAN))
 
 
 def overlaps(span: Column, others: Column) -> Column:
