@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmentkit.functions import customer_class, days_since, label_tier
+from segmentkit.functions import customer_class, label_tier
 from segmentkit.operators.nearby import close_pairs
 
 
