@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from segmentkit.config import RunConfig
 from segmentkit.operators.graph import connected_groups
 from segmentkit.operators.lookups import current_price, customer_lookups, qualifying_call
-from segmentkit.plans import changes, checks, contracts, delays, extracts, reports, scoring
+from segmentkit.plans import changes, checks, contracts, delays, extracts, reports, retention, scoring
 from segmentkit.plans.models import customer_lapse_features, kmeans_segments, lapse_propensity
 from segmentkit.sources import jdbc
 from segmentkit.sources.files import read_csv, table_sizes, write_csv, write_table
@@ -573,6 +573,21 @@ def run_customer_contract_spans(spark: SparkSession, source_dir: str) -> DataFra
     return contracts.contract_spans(SourceTables(spark, source_dir)["customer_agreement_terms"])
 
 
+def run_contract_retention_cohorts(spark: SparkSession, source_dir: str, last_month: str = "2024-06-01") -> DataFrame:
+    """How many customers of each first month under contract are under contract in later months."""
+    return retention.retention_cohorts(SourceTables(spark, source_dir)["customer_agreement_terms"],
+                                       dt.date.fromisoformat(last_month))
+
+
+def run_contract_value_movements(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT,
+                                 first_month: str = "2021-01-01", last_month: str = "2024-06-01") -> DataFrame:
+    """Value under contract month by month, and what new, changed and lost customers did to it."""
+    t = SourceTables(spark, source_dir)
+    return retention.value_movements(t["customer_agreement_terms"], t["customer_agreements"],
+                                     dt.date.fromisoformat(first_month), dt.date.fromisoformat(last_month),
+                                     cfg.excluded_customers)
+
+
 def run_backtest_lapse_forecast(spark: SparkSession, source_dir: str, cutoff: str = "2024-03-31",
                                 horizon: int = 90, periods: int = 6, model_path: str | None = None) -> DataFrame:
     """Each customer's chance, as forecast on ``cutoff``, to be without a contract on one of the
