@@ -27,7 +27,7 @@ WORD_KIND = np.zeros(256, np.uint8)
 WORD_KIND[0x80:] = 1
 for _first, _last in ("09", "az"):
     WORD_KIND[ord(_first):ord(_last) + 1] = 1
-KEY_WORDS = 4  # words that the suffix arrays are sorted by; later words are compared directly
+KEY_WORDS = 4  # words in one sort key of the suffix arrays
 BLOCK_WORDS = 2_000_000  # benchmark words searched at a time, 16 MB
 
 
@@ -49,47 +49,128 @@ def _keys(words: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _suffix_order(keys: np.ndarray, at: np.ndarray, parts: int) -> np.ndarray:
+    """For the suffixes at ``at`` byte strings that sort like their next ``parts`` * KEY_WORDS words."""
+    keys = np.append(keys, np.uint64(0))
+    columns = [keys[np.minimum(at + KEY_WORDS * k, len(keys) - 1)] for k in range(parts)]
+    return np.stack(columns, axis=1).astype(">u8").view(f"S{8 * parts}").ravel()
+
+
+def _joined(kinds: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One 64-bit value for each pair of what came before and the next word."""
+    return bytetext.mixed(kinds * bytetext.BASE + words)
+
+
+def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index as often as its count says, and the repeats of each index numbered from 0."""
+    return np.repeat(np.arange(len(counts)), counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 class Passages:
-    """The suffixes of a block of benchmark texts that start a passage."""
+    """The suffixes of a block of benchmark texts that start a passage, equal passages together.
+
+    ``group`` numbers the different passages; ``lead`` is the first suffix of each. Searching
+    only these keeps the work linear where documents and benchmark repeat the same words.
+    """
 
     def __init__(self, items: list[str | None], texts: list[np.ndarray], window: int):
         self.items = items
         self.words = np.concatenate([*texts, np.empty(0, np.uint64)])
         sizes = np.array([len(t) for t in texts], np.int64)
         ends = np.cumsum(sizes)
-        counts = np.where(sizes > 0, np.maximum(sizes - window + 1, 1), 0)
-        self.item = np.repeat(np.arange(len(texts)), counts)
-        self.start = (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                      + (ends - sizes)[self.item])
+        self.item, nth = _spread(np.where(sizes > 0, np.maximum(sizes - window + 1, 1), 0))
+        self.start = nth + (ends - sizes)[self.item]
         self.end = ends[self.item]
-        self.length = np.minimum(window, self.end - self.start)
-        known = 16 * np.minimum(self.length, KEY_WORDS)
-        rest = np.array([(1 << (64 - int(k))) - 1 for k in known], np.uint64)
-        self.low = _keys(self.words)[self.start] & ~rest
-        self.high = self.low | rest
+        length = np.minimum(window, self.end - self.start)
+        content = length.astype(np.uint64)
+        for k in range(window):
+            longer = length > k
+            content[longer] = _joined(content[longer], self.words[self.start[longer] + k])
+        _, self.lead, self.group = np.unique(content, return_index=True, return_inverse=True)
+        self.length = length[self.lead]
+        self.members = np.argsort(self.group, kind="stable")
+        self.sizes = np.bincount(self.group, minlength=len(self.lead))
+        self.first = np.cumsum(self.sizes) - self.sizes
+
+        self.parts = -(-window // KEY_WORDS)
+        keys, low, high = _keys(self.words), [], []
+        for k in range(self.parts):
+            known = np.clip(self.length - KEY_WORDS * k, 0, KEY_WORDS)
+            rest = np.array([(1 << (64 - 16 * n)) - 1 for n in range(KEY_WORDS + 1)], np.uint64)[known]
+            part = np.append(keys, np.uint64(0))[np.minimum(self.start[self.lead] + KEY_WORDS * k, len(keys))]
+            low.append(part & ~rest)
+            high.append(part | rest)
+        self.low, self.high = low[0], high[0]
+        self.lowest, self.highest = (np.stack(x, axis=1).astype(">u8").view(f"S{8 * self.parts}").ravel()
+                                     for x in (low, high))
 
-    def matches(self, words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(passage, position, longest match in words) of every occurrence in a shard.
+    def matches(self, words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(group, position) of every place where a passage occurs in a shard.
 
         ``ends`` has for each position the end of its document; no match crosses it.
         """
         keys = _keys(words)
         suffixes = np.argsort(keys)
-        keys = keys[suffixes]
-        left, right = np.searchsorted(keys, self.low, "left"), np.searchsorted(keys, self.high, "right")
-        counts = right - left
-        passage = np.repeat(np.arange(len(counts)), counts)
-        at = suffixes[np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + left[passage]]
-        matched, going = np.zeros(len(at), np.int64), np.arange(len(at))
+        in_order = keys[suffixes]
+        # Only suffixes that begin like some passage are sorted by all words of a window.
+        edges = np.zeros(len(keys) + 1, np.int64)
+        np.add.at(edges, np.searchsorted(in_order, self.low, "left"), 1)
+        np.add.at(edges, np.searchsorted(in_order, self.high, "right"), -1)
+        suffixes = suffixes[np.cumsum(edges[:-1]) > 0]
+        in_order = _suffix_order(keys, suffixes, self.parts)
+        order = np.argsort(in_order, kind="stable")
+        suffixes, in_order = suffixes[order], in_order[order]
+        left = np.searchsorted(in_order, self.lowest, "left")
+        group, nth = _spread(np.searchsorted(in_order, self.highest, "right") - left)
+        at = suffixes[left[group] + nth]
+        same = at + self.length[group] <= ends[at]
+        group, at = group[same], at[same]
+        for k in range(int(self.length.max(initial=0))):
+            same = (self.length[group] <= k) | (
+                self.words[np.minimum(self.start[self.lead[group]] + k, len(self.words) - 1)]
+                == words[np.minimum(at + k, len(words) - 1)])
+            group, at = group[same], at[same]
+        return group, at
+
+    def longest(self, words: np.ndarray, ends: np.ndarray, group: np.ndarray,
+                at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each match its length in words when followed as far as any benchmark text goes, and
+        the first suffix that goes so far.
+
+        Both sides move on word by word; suffixes that are equal so far count as one.
+        """
+        matched, suffix = self.length[group], self.lead[group]
+        seen = np.zeros(len(self.lead), bool)
+        seen[group] = True
+        mine = np.flatnonzero(seen[self.group])
+        kind, going, its = self.group[mine], np.arange(len(at)), group
+        upto = self.start[mine] + self.length[kind]
         while len(going):
-            k = matched[going]
-            mine, its = self.start[passage[going]] + k, at[going] + k
-            inside = (mine < self.end[passage[going]]) & (its < ends[at[going]])
-            going, mine, its = going[inside], mine[inside], its[inside]
-            going = going[self.words[mine] == words[its]]
+            more = upto < self.end[mine]
+            mine, kind, upto = mine[more], kind[more], upto[more]
+            next_at = at[going] + matched[going]
+            more = next_at < ends[at[going]]
+            going, its, next_at = going[more], its[more], next_at[more]
+            if not len(mine) or not len(going):
+                break
+            known, lead, kind = np.unique(_joined(kind.astype(np.uint64), self.words[upto]),
+                                          return_index=True, return_inverse=True)
+            wanted = _joined(its.astype(np.uint64), words[next_at])
+            its = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            same = known[its] == wanted
+            going, its = going[same], its[same]
             matched[going] += 1
-        found = matched >= self.length[passage]
-        return passage[found], at[found], matched[found]
+            suffix[going] = mine[lead[its]]
+            reached = np.zeros(len(known), bool)
+            reached[its] = True
+            reached = reached[kind]
+            mine, kind, upto = mine[reached], kind[reached], upto[reached] + 1
+        return matched, suffix
+
+    def texts_of(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(index into ``groups``, benchmark text) for all texts that hold these passages."""
+        index, nth = _spread(self.sizes[groups])
+        return index, self.item[self.members[self.first[groups][index] + nth]]
 
 
 def benchmark_passages(benchmark: DataFrame, window: int = 10) -> list[Passages]:
@@ -120,16 +201,19 @@ def _found(column: pa.Array, blocks: list) -> dict[str, list]:
         items, best = [set() for _ in range(n)], [(0, None, None)] * n
         for block in blocks:
             p = block.value
-            passage, at, matched = p.matches(words, ends)
+            group, at = p.matches(words, ends)
             np.add.at(cover, at, 1)
-            np.add.at(cover, at + p.length[passage], -1)
-            for pair in np.unique(owner[at] * len(p.items) + p.item[passage]).tolist():
+            np.add.at(cover, at + p.length[group], -1)
+            pairs = np.unique(owner[at] * len(p.lead) + group)
+            index, text = p.texts_of(pairs % max(len(p.lead), 1))
+            for pair in np.unique(pairs[index] // max(len(p.lead), 1) * len(p.items) + text).tolist():
                 items[pair // len(p.items)].add(p.items[pair % len(p.items)])
-            order = np.lexsort([at, -matched, owner[at]])
+            matched, suffix = p.longest(words, ends, group, at)
+            order = np.lexsort([suffix, at, -matched, owner[at]])
             for k in order[np.unique(owner[at[order]], return_index=True)[1]].tolist():
                 text = owner[at[k]]
                 if matched[k] > best[text][0]:
-                    best[text] = (int(matched[k]), p.items[p.item[passage[k]]], int(at[k] - cuts[text]))
+                    best[text] = (int(matched[k]), p.items[p.item[suffix[k]]], int(at[k] - cuts[text]))
         hit = np.append(0, np.cumsum(np.cumsum(cover[:-1]) > 0))
         out["n_words"] += np.diff(cuts).tolist()
         out["hits"] += np.diff(hit[cuts]).tolist()
