@@ -1,7 +1,8 @@
 """Token counts that follow edits without encoding whole texts again.
 
-A text is cut into segments where no token can cross: between a letter and a space that another
-letter follows. Each document keeps a tree of its segments with their characters and tokens
+A text is cut into segments where no token can cross: before white space, and between a letter or
+digit and a punctuation mark. Only a stretch of letters without either, such as a Chinese sentence,
+stays whole. Each document keeps a tree of its segments with their characters and tokens
 summed up. An edit finds its segments through the tree, encodes only these and one neighbour on
 either side, whose text the cuts depend on, and corrects the sums above them.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 
 #: Split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CUT = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
+CUT = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[^\W_])(?=[!-/:-@\[-`{-~\u2010-\u2027\u3001-\u3003\uff01\uff0c\uff1a\uff1b\uff1f])")
 SEGMENT = 512  # characters before the next cut is looked for
 
 
