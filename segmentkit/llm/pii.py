@@ -2,8 +2,9 @@
 
 Strict formats with their checks (number ranges, the Luhn sum, digit counts) are always
 reported. Loose generators with high recall propose further, overlapping spans. Boosted trees
-judge these by their format and context: they learn from candidates that passed or failed the
-strict checks, and a threshold for each generator, calibrated on candidates held out of the
+judge these by their format and context. As no strict format knows the loose forms, they learn from
+the corpus' own addresses and numbers rewritten in such forms, against look-alikes such as order
+numbers, dates and prices. A threshold for each generator, calibrated on forms held out of the
 training, decides what is reported. The trees become one Spark expression, so that the scan
 runs on the rows as they are read, without a shuffle.
 """
@@ -32,6 +33,9 @@ LOOSE = {
     "address": r"(?<![\w.+-])[\w.+-]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[\w-]{1,63}+(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[\w-]{1,63}+)*+",
     "number": r"(?<![\w.])[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,24}+(?!\w)",
 }
+#: Candidates that are surely something else: an address without a site's ending or with a number
+#: for it; digits in one piece, decimal numbers and dates.
+LOOK_ALIKE = r"(@|at[)\]])\x20?[\w-]+$|[@)\]].*[.)\]]\x20?[0-9]+$|^[0-9]+(\.[0-9]+)?$|^[0-9]{4}-[0-9]{2}-[0-9]{2}\b"
 FEATURES = ("length", "digits", "letters", "dots", "dashes", "spaces", "brackets", "plus", "at", "word_before",
             "marked_before", "zero_first")
 
@@ -47,22 +51,45 @@ def _luhn(text: Column) -> Column:
     return F.aggregate(doubled, F.lit(0), lambda total, v: total + v) % 10 == 0
 
 
-def strict_spans(text: Column) -> Column:
-    """Spans that pass their format's checks, as an array of (kind, rank, start, end, found)."""
+def strict_spans(text: Column, *more: str) -> Column:
+    """Spans that pass their format's checks, as an array of (kind, rank, start, end, found) and
+    the fields of a span named in ``more``."""
     passes = {
         "email": lambda s: F.lit(True),
         "ip": lambda s: s["found"].rlike(rf"^{OCTET}(\.{OCTET}){{3}}$"),
         "card": lambda s: F.when(F.length(_digits(s["found"])).between(16, 19), _luhn(s["found"])).otherwise(False),
         "phone": lambda s: F.length(_digits(s["found"])).between(8, 15),
     }
-    return F.concat(*[_labelled(F.filter(find_spans(text, pattern), passes[kind]), kind, rank)
+    return F.concat(*[_labelled(F.filter(find_spans(text, pattern), passes[kind]), kind, rank, *more)
                       for rank, (kind, pattern) in enumerate(STRICT.items())])
 
 
-def _labelled(spans: Column, kind: str, rank: int) -> Column:
+def _labelled(spans: Column, kind: str, rank: int, *more: str) -> Column:
     return F.transform(spans, lambda s: F.struct(
         F.lit(kind).alias("kind"), F.lit(rank).alias("rank"), s["start"].alias("start"), s["end"].alias("end"),
-        s["found"].alias("found")))
+        s["found"].alias("found"), *[s[name].alias(name) for name in more]))
+
+
+def _rewritten(span: Column) -> Column:
+    """A strict span in loose forms, and look-alikes made of it, as (form, label, text)."""
+    found, digits = span["found"], _digits(span["found"])
+
+    def spelled(at: str, dot: str) -> Column:
+        return F.regexp_replace(F.regexp_replace(found, r"\.(?=[^@]*$)", dot), "@", at)
+
+    def grouped(size: int, mark: str) -> Column:
+        return F.regexp_replace(digits, f"([0-9]{{{size}}})(?=[0-9]{{2}})", f"$1{mark}")
+
+    def forms(personal: list[Column], other: list[Column]) -> Column:
+        return F.array(*[F.struct(F.lit(k).alias("form"), F.lit(label).alias("label"), text.alias("text"))
+                         for label, texts in ((1.0, personal), (0.0, other)) for k, text in enumerate(texts)])
+
+    addresses = forms([spelled(" (at) ", " (dot) "), spelled("[at]", "[dot]"), spelled(" @ ", "."), spelled("(at)", ".")],
+                      [F.regexp_replace(found, r"@([\w-]+).*", " @ $1"), F.regexp_replace(found, "@.*", " @ 10.30")])
+    phones = forms([grouped(3, "-"), grouped(3, " "), F.concat(F.lit("("), F.left(digits, F.lit(3)), F.lit(") "), F.substring(digits, 4, 20)),
+                    grouped(3, ".")], [digits, F.concat(F.lit("2"), digits)])
+    cards = forms([grouped(4, "."), grouped(4, "  ")], [digits, F.concat(F.lit("7"), digits)])
+    return F.when(span["kind"] == "email", addresses).when(span["kind"] == "phone", phones).when(span["kind"] == "card", cards)
 
 
 def _features(span: Column) -> dict[str, Column]:
@@ -128,19 +155,26 @@ def _tree(node) -> tuple | float:
 def train_judge(documents: DataFrame, max_documents: int = 20_000, precision: float = 0.95) -> CandidateJudge:
     """Boosted trees fitted on the candidates of at most ``max_documents`` documents.
 
-    The documents are those whose ids have the smallest hashes. A candidate counts as personal
-    data if it overlaps a strict span. Half of the candidates train the trees. On the other half
-    each generator gets the lowest threshold from which on at least ``precision`` of its
-    candidates are personal data; a generator that never gets there reports nothing. Without
-    candidates of both kinds there is no judge, and only strict spans are reported.
+    The documents are those whose ids have the smallest hashes. Their strict spans, rewritten in
+    loose forms where they stand, are personal data; look-alikes made of them and found beside
+    them are not. Every other form trains the trees. On the rest each generator gets the lowest
+    threshold from which on at least ``precision`` of its candidates are personal data; a
+    generator that never gets there reports nothing. Without candidates of both kinds there is no
+    judge, and only strict spans are reported.
     """
     chosen = documents.select("doc_id").where("doc_id is not null") \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
-    rows = texts.select("doc_id", loose_candidates(F.col("text")).alias("loose"), strict_spans(F.col("text")).alias("strict")) \
-        .select("doc_id", "strict", F.explode("loose").alias("c")) \
-        .select(F.col("c.kind").alias("kind"), "c.features", overlaps(F.col("c"), F.col("strict")).cast("double").alias("label"),
-                (F.xxhash64("doc_id", "c.start") % 2 == 0).alias("train"))
+    spans = texts.select("doc_id", "text", strict_spans(F.col("text"), "before").alias("strict"))
+    found = spans.select("doc_id", "strict", F.explode(loose_candidates(F.col("text"))).alias("c")) \
+        .where(F.col("c.found").rlike(LOOK_ALIKE) & ~overlaps(F.col("c"), F.col("strict"))) \
+        .select("c", F.lit(0.0).alias("label"), (F.xxhash64("doc_id", "c.start") % 2 == 0).alias("train"))
+    built = spans.select(F.explode("strict").alias("s")) \
+        .select("s.before", F.explode(_rewritten(F.col("s"))).alias("r")) \
+        .select("before", "r.label", (F.col("r.form") % 2 == 0).alias("train"),
+                F.explode(loose_candidates(F.concat("before", "r.text"))).alias("c")) \
+        .where(F.col("c.end") > F.length("before")).select("c", "label", "train")
+    rows = found.union(built).select(F.col("c.kind").alias("kind"), "c.features", "label", "train")
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="vector") \
         .transform(rows.select("kind", "label", "train", "features", "features.*")).select(
             "kind", "label", "train", "features", "vector").repartition(4).cache()
