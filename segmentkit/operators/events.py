@@ -2,7 +2,11 @@
 
 For every distinct (key, start) the count is the number of the key's events with a time
 strictly after ``start``. A range join would pair every event with every start of its key and
-Spark would plan the correlated form as a nested-loop join. Here the work splits in two:
+Spark would plan the correlated form as a nested-loop join. Instead starts and events meet in one
+window per key, from the last moment backwards, where a running sum counts what came after each
+start. Every event is shuffled once.
+
+The busiest keys, found by a sketch of fixed size, would fill a task each. Theirs splits in two:
 
 * events on later days come from a per-(key, day) pre-aggregate and a suffix sum over days,
   so the per-key window holds at most one row per calendar day, however many events there are;
@@ -11,34 +15,66 @@ Spark would plan the correlated form as a nested-loop join. Here the work splits
   copied into each bucket, so one very busy key-day is shared by several tasks.
 
 Several kinds of event (for example notifications and qualifying calls) are counted in the
-same pass: each event row carries a 0/1 indicator per kind and the windows sum all of them.
+same pass: each event row says which kinds it is of and the windows sum all of them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: So many keys at most are counted day by day. Any other key has less than that part of the events.
+BUSY_KEYS = 1000
+
+
 def count_events_after(starts: DataFrame, events: DataFrame, key: str, start: str, ts: str,
                        out: str = "n", salts: int = 8,
-                       kinds: dict[str, Column] | None = None) -> DataFrame:
+                       kinds: dict[str, Column] | None = None, busy: int = 10_000) -> DataFrame:
     """Distinct non-NULL (key, start) of ``starts`` with one count column per kind of event.
 
     ``kinds`` maps an output column to a boolean condition on ``events``; without it every
-    event counts once into ``out``.
+    event counts once into ``out``. Keys with more than ``busy`` events are counted day by day,
+    which changes how the work is shared out and never the counts.
     """
     kinds = kinds or {out: F.lit(True)}
     names = list(kinds)
-    s = (starts.where(F.col(key).isNotNull() & F.col(start).isNotNull())
-         .select(key, start).distinct()
-         .withColumn("_day", F.unix_date(F.col(start).cast("date"))))
+    s = starts.where(F.col(key).isNotNull() & F.col(start).isNotNull()).select(key, start)
+    # One bit per kind keeps the shuffled rows short.
+    bits = [F.when(cond, F.lit(1 << i)).otherwise(0) for i, cond in enumerate(kinds.values())]
     e = (events.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-         .select(key, F.col(ts).alias("_t"),
-                 *[F.coalesce(cond, F.lit(False)).cast("long").alias(f"_k{i}")
-                   for i, cond in enumerate(kinds.values())])
-         .withColumn("_day", F.unix_date(F.col("_t").cast("date"))))
+         .select(key, F.col(ts).alias("_t"), reduce(Column.bitwiseOR, bits).cast("long").alias("_kinds")))
+    top = e.agg(F.expr(f"approx_top_k(`{key}`, {BUSY_KEYS}, {10 * BUSY_KEYS})").alias("_top")) \
+        .select(F.explode("_top").alias("_top")).where(F.col("_top.count") > busy)
+    top = F.broadcast(top.select(F.col("_top.item").alias(key)))
+    return _count_in_one_window(s.join(top, key, "left_anti"), e.join(top, key, "left_anti"), key, start, names) \
+        .unionByName(_count_by_day(s.join(top, key, "left_semi"), e.join(top, key, "left_semi"), key, start,
+                                   names, salts))
+
+
+def _of_kind(i: int) -> Column:
+    return F.shiftright("_kinds", i).bitwiseAND(F.lit(1))
+
+
+def _count_in_one_window(s: DataFrame, e: DataFrame, key: str, start: str, names: list[str]) -> DataFrame:
+    """The counts by a running sum over all events and starts of a key; starts have no kinds."""
+    after = (Window.partitionBy(key).orderBy(F.col("_t").desc(), F.col("_kinds").asc_nulls_first())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marks = s.select(key, F.col(start).alias("_t"), F.lit(None).cast("long").alias("_kinds"))
+    return (e.unionByName(marks)
+            .select(key, F.col("_t").alias(start), "_kinds",
+                    *[F.coalesce(F.sum(_of_kind(i)).over(after), F.lit(0)).alias(name) for i, name in enumerate(names)])
+            .where(F.col("_kinds").isNull()).drop("_kinds").distinct())
+
+
+def _count_by_day(s: DataFrame, e: DataFrame, key: str, start: str, names: list[str], salts: int) -> DataFrame:
+    """The counts from daily sums and, on the start's own day, from ``salts`` windows."""
+    s = s.distinct().withColumn("_day", F.unix_date(F.col(start).cast("date")))
     ks = [f"_k{i}" for i in range(len(names))]
+    e = e.select(key, "_t", *[_of_kind(i).alias(k) for i, k in enumerate(ks)],
+                 F.unix_date(F.col("_t").cast("date")).alias("_day"))
 
     # Events on days after the start's day: daily counts, then a suffix sum per key.
     daily = (e.groupBy(key, "_day").agg(*[F.sum(k).alias(k) for k in ks])
