@@ -64,10 +64,16 @@ def extract_potentials(tables, cfg: RunConfig = RunConfig()) -> DataFrame:
     lookups = customer_lookups(tables["customer_agreements"], tables["customer_notifications"],
                                tables["customer_calls"], tables["customer_users"],
                                cfg.call_min_seconds)
+    # Lookups and counts meet first, in one short row for each start of a customer: the long listing
+    # rows are then shuffled once. A missing start has lookups too.
     counts = contact_counts(listings, tables["customer_notifications"], tables["customer_calls"], cfg)
+    undated = listings.where(F.col("product_started_at").isNull() & F.col("customer_id").isNotNull()) \
+        .select("customer_id", "product_started_at").distinct()
+    known = counts.unionByName(undated, allowMissingColumns=True).join(lookups, "customer_id", "left") \
+        .withColumnsRenamed({"customer_id": "_customer", "product_started_at": "_start"})
     return (listings
-            .join(lookups, "customer_id", "left")
-            .join(counts, ["customer_id", "product_started_at"], "left")
+            .join(known, (F.col("customer_id") == F.col("_customer"))
+                  & F.col("product_started_at").eqNullSafe(F.col("_start")), "left")
             .select(*LISTING_NAMES, *POTENTIALS_LOOKUPS,
                     F.coalesce("touch_count", F.lit(0)).cast("long").alias("touch_count"),
                     F.coalesce("call_count", F.lit(0)).cast("long").alias("call_count")))
