@@ -199,7 +199,7 @@ def score_providers(potentials: DataFrame, payment: DataFrame, satisfaction: Dat
     cut points and the scores then read the stored measures instead of recomputing the
     normalisation behind them.
     """
-    scored = listing_measures(potentials, cfg, recency)
+    scored = listing_measures(potentials, cfg, recency).select("provider_id", "customer_id", *MEASURES)
     if stage is not None:
         scored = stage(scored)
     cuts = measure_cut_points(scored, approximate=approximate)

@@ -54,6 +54,14 @@ def score(spark, pot, recency="table"):
     return {r.provider_id: r for r in scores.collect()}
 
 
+def test_only_ids_and_measures_are_stored_for_the_scores(spark):
+    seen = []
+    scoring.score_providers(potentials(spark), spark.createDataFrame([], PAYMENT_SCHEMA),
+                            spark.createDataFrame([], SATISFACTION_SCHEMA), AS_OF,
+                            stage=lambda measures: seen.append(measures.columns) or measures)
+    assert seen == [["provider_id", "customer_id", "Recency", "Frequency", "Monetary"]]
+
+
 def test_worked_example_scores_and_labels(spark):
     pot = potentials(spark)
     rows = score(spark, pot)
