@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from segmentkit.llm import (decontaminate, language_model, mixing, pii, quality, repeats, secrets, simhash,
                             token_counts, topk)
+from segmentkit.llm.common import stored
 
 SCHEMA = "doc_id long, text string, source string, score double, size int"  # clashing extra columns
 RNG = random.Random(5)
@@ -223,6 +224,20 @@ def test_mix_reaches_its_targets(docs, none):
     assert mixing.mixed_corpus(none).count() == 0
 
 
+def test_stored_steps_leave_no_shuffle_files(spark):
+    def shuffles():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffles()
+    assert stored(spark.range(1000).repartition(4, "id"), "numbers").count() == 1000
+    until = time.time() + 20
+    while any(name.endswith(".data") for name in shuffles() - before) and time.time() < until:
+        time.sleep(0.2)
+    # counting the copy shuffles one short row a task; the thousand numbers are gone
+    assert sum(os.path.getsize(name) for name in shuffles() - before if name.endswith(".data")) < 1000
+
+
 def test_word_probabilities(spark, docs, none):
     model = language_model.train_language_model(docs)
     assert np.allclose((10.0 ** model.classes).sum(axis=1), 1, atol=1e-4)
