@@ -224,6 +224,15 @@ def test_mix_reaches_its_targets(docs, none):
     assert mixing.mixed_corpus(none).count() == 0
 
 
+def test_words_taken_are_those_of_the_mix(docs, none):
+    twice = docs.unionByName(docs)
+    mix, taken = mixing.mixed_corpus(twice).collect(), mixing.words_taken(mixing.plan_mix(twice)).collect()
+    assert len(taken) == 2 * len(ROWS) and all(r["words"] == r["_mix"]["taken"] for r in taken)
+    assert sum(r["words"] for r in taken) == sum(len(re.findall(r"[^\x20\x09-\x0D]+", r["text"])) for r in mix)
+    assert all(r["first_position"] == min(r["_mix"]["positions"], default=None) for r in taken)
+    assert mixing.words_taken(mixing.plan_mix(none)).count() == 0
+
+
 def test_stored_steps_leave_no_shuffle_files(spark):
     def shuffles():
         files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
