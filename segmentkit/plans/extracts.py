@@ -93,8 +93,8 @@ def extract_payment(tables, cfg: RunConfig = RunConfig()) -> DataFrame:
     agreement_ids = agreements.where(not_deleted(agreements)).select(
         F.col("id").alias("customer_agreement_id"))
     joined = (links.select("payment_id", "customer_agreement_id", "customer_id", "provider_id")
-              .join(live, "payment_id")
-              .join(agreement_ids, "customer_agreement_id"))
+              .join(agreement_ids, "customer_agreement_id")  # the short rows first
+              .join(live, "payment_id"))
     return joined.select(
         "payment_id",
         default_recurring_month(F.col("recurring_month"), F.col("amount")).cast("int")

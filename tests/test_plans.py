@@ -28,6 +28,18 @@ def test_extracts_use_equi_joins_only(tables):
             assert bad not in plan, (build.__name__, bad)
 
 
+def test_payments_are_not_shuffled_by_agreement(tables, spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        lines = plan_of(extracts.extract_payment(tables, RunConfig())).splitlines()
+    finally:
+        spark.conf.set(limit, before)
+    shuffled = [below for line, below in zip(lines, lines[1:]) if "hashpartitioning(customer_agreement_id" in line]
+    assert shuffled and all("amount" not in below for below in shuffled)
+
+
 def test_scoring_broadcasts_only_one_row_statistics(tables, spark):
     pot = extracts.extract_potentials(tables, RunConfig())
     scores = scoring.score_providers(pot, extracts.extract_payment(tables, RunConfig()),
