@@ -108,6 +108,12 @@ def extract_payment(tables, cfg: RunConfig = RunConfig()) -> DataFrame:
                       cfg.as_of).cast("int").alias("payment_delay"))
 
 
+def payment_as_of(payment: DataFrame, as_of: dt.date) -> DataFrame:
+    """A payment extract with its delays as of another run date; nothing else in it depends on that."""
+    delay = payment_delay(F.col("payment_date"), F.col("payment_due_date"), F.col("payment_status_id"), as_of)
+    return payment.withColumn("payment_delay", delay.cast("int"))
+
+
 def config_codes(config: DataFrame, item_type: str) -> DataFrame:
     """(item_id, value) of one item type of the code dictionary, one row per code."""
     return (config.where(F.col("item_type") == item_type)
@@ -171,5 +177,5 @@ def extract_satisfaction(tables, cfg: RunConfig = RunConfig(),
                     "value", F.col("satisfaction_status").cast("int").alias("value_id")))
 
 
-__all__ = ["extract_potentials", "extract_payment", "extract_active_customers",
+__all__ = ["extract_potentials", "extract_payment", "payment_as_of", "extract_active_customers",
            "extract_satisfaction", "contact_counts", "config_codes"]

@@ -92,9 +92,35 @@ def segments_for(spark: SparkSession, source_dir: str, cfg: RunConfig = DEFAULT,
     """
     work = scratch_path(spark, "segments-work")
     ex = store_extracts(spark, SourceTables(spark, source_dir), cfg, out or work)
-    scores = store_scores(spark, ex, cfg, out or work)
+    segments = _segments_from(spark, ex, cfg, out or work, out)
+    remove_owned(spark, work)
+    return segments
+
+
+def _segments_from(spark: SparkSession, ex: Extracts, cfg: RunConfig, work: str, out: str | None = None) -> DataFrame:
+    scores = store_scores(spark, ex, cfg, work)
     target = out or scratch_path(spark, f"segments-{cfg.as_of.isoformat()}")
-    segments = _stored(spark, scoring.label_segments(scores, cfg), f"{target}/segmentation", SEGMENTS_SCHEMA)
+    return _stored(spark, scoring.label_segments(scores, cfg), f"{target}/segmentation", SEGMENTS_SCHEMA)
+
+
+def segments_for_dates(spark: SparkSession, source_dir: str, days: list[dt.date | str],
+                       cfg: RunConfig = DEFAULT) -> list[DataFrame]:
+    """Labelled segments of several run dates, each as ``segments_for`` gives them.
+
+    The listing extract is the same for every run date, and payments differ in their delay alone, so
+    both are joined and stored once for all dates.
+    """
+    tables, work = SourceTables(spark, source_dir), scratch_path(spark, "dates-work")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        shared = [pool.submit(step, spark, tables, cfg, work) for step in (store_potentials, store_payment)]
+        potentials, payment = [f.result() for f in shared]
+    segments = []
+    for day in days:
+        dated, own = cfg.at(day), scratch_path(spark, "segments-work")
+        ex = Extracts(potentials, extracts.payment_as_of(payment, dated.as_of),
+                      store_satisfaction(spark, tables, dated, own))
+        segments.append(_segments_from(spark, ex, dated, own))
+        remove_owned(spark, own)
     remove_owned(spark, work)
     return segments
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from segmentkit.operators.asof import latest_as_of
 from segmentkit.operators.nearby import close_pairs
 from segmentkit.plans import changes, delays, history, reports, runs
-from segmentkit.plans.extracts import extract_potentials
+from segmentkit.plans.extracts import extract_payment, extract_potentials, payment_as_of
 from segmentkit.sources.tables import FrameTables, SourceTables
 
 SOURCES = changes.FEATURE_SOURCES
@@ -70,6 +70,28 @@ def test_a_run_without_changes_recomputes_nothing(spark, sf_small, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "today" / "potentials"))) == rows(stored)
 
 
+def test_segments_of_several_dates_share_the_extracts_that_are_alike(spark, sf_small, monkeypatch):
+    days, extracted = ["2024-01-15", "2024-07-15"], []
+
+    def counted(tables, cfg):
+        extracted.append(cfg)
+        return extract_potentials(tables, cfg)
+
+    monkeypatch.setattr(runs.extracts, "extract_potentials", counted)
+    together = runs.segments_for_dates(spark, sf_small, days)
+    assert len(extracted) == 1
+    for day, segments in zip(days, together, strict=True):
+        assert rows(segments) == rows(runs.segments_for(spark, sf_small, runs.DEFAULT.at(day)))
+
+
+def test_stored_payments_get_the_delays_of_another_date(spark, sf_small):
+    tables = SourceTables(spark, sf_small)
+    earlier, later = (runs.DEFAULT.at(day) for day in ("2021-01-15", "2024-07-15"))
+    expected = rows(extract_payment(tables, earlier))
+    assert rows(extract_payment(tables, later)) != expected
+    assert rows(payment_as_of(extract_payment(tables, later), earlier.as_of)) == expected
+
+
 @pytest.mark.parametrize("block_days", [1, 31, 5000])
 def test_latest_as_of_equals_a_plain_lookup(spark, block_days):
     rng = random.Random(block_days)
