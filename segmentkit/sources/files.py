@@ -51,13 +51,34 @@ def write_csv(df: DataFrame, path: str, **options) -> None:
     df.withColumns(marked).write.mode("overwrite").options(**opts).csv(path)
 
 
+def _csv_options(spark: SparkSession, path: str, options: dict) -> dict:
+    """Options to read the CSV at ``path``, by lines if that gives the same records."""
+    opts = CSV_OPTIONS | options
+    dialect = ("sep", "quote", "escape", "encoding")
+    if not options.keys() & {"multiLine", "lineSep", "comment", "delimiter", "charset"} \
+            and all(opts[k] == CSV_OPTIONS[k] for k in dialect):
+        opts["multiLine"] = str(not _lines_are_records(spark, path)).lower()
+    return opts
+
+
+def _lines_are_records(spark: SparkSession, path: str) -> bool:
+    """Whether every line consists of whole values, and all lines end alike.
+
+    A line of spaces alone is a record to one reader and nothing to the other, so it counts as no."""
+    value = r'(?:"[^"\r]*+"|[^",\r]*+)'
+    whole = F.regexp_replace("value", '""', "").rlike(rf"\A{value}(?:,{value})*+\r?\z") \
+        & ~F.col("value").rlike(r"\A[\x00-\x20]+\z")
+    kinds = spark.read.text(path, lineSep="\n").select(whole, F.col("value").endswith("\r")).distinct().collect()
+    return len(kinds) < 2 and all(kind[0] for kind in kinds)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, **options) -> DataFrame:
     """Read headed CSV with a declared schema (types are never guessed unless ``schema`` is
     None, when ``inferSchema`` is used as a fallback).
 
-    By default values may hold line breaks, and one task reads a whole file. With
-    ``multiLine="false"`` large files without such values are read by several tasks."""
-    opts = CSV_OPTIONS | READ_OPTIONS | options
+    Large files are read by several tasks, unless a value holds a line break: then one task reads
+    the whole file. ``multiLine`` chooses one way without looking at the lines first."""
+    opts = _csv_options(spark, path, READ_OPTIONS | options)
     reader = spark.read.options(**opts)
     if schema is None:
         reader = reader.option("inferSchema", "true")
@@ -111,7 +132,7 @@ def load_csv_directory(spark: SparkSession, folder: str,
         if schema is not None:
             tables[stem] = read_csv(spark, path, schema, **options)
         else:
-            tables[stem] = _unmarked(spark.read.options(**(CSV_OPTIONS | options)).csv(path))
+            tables[stem] = _unmarked(spark.read.options(**_csv_options(spark, path, options)).csv(path))
     return tables
 
 

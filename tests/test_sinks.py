@@ -222,6 +222,26 @@ def test_texts_like_the_null_mark_survive_without_a_schema(spark, tmp_path):
         assert sorted(map(tuple, loaded.collect()), key=str) == sorted(texts, key=str)
 
 
+def test_large_csv_files_are_read_by_several_tasks(spark, tmp_path):
+    lines = [f'{k},"a ""b"", {k}",' for k in range(2000)]
+    files = {"plain": lines, "broken": [*lines, '2000,"a\nb",'], "stray": [*lines, '2000,5",6" "'],
+             "blank": [*lines, "  "]}
+    for name, records in files.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(["id,name,more", *records, ""]), encoding="utf-8")
+    (tmp_path / "windows.csv").write_bytes("\r\n".join(["id,name,more", *lines, ""]).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        tables = load_csv_directory(spark, str(tmp_path))
+        tasks = {name: df.rdd.getNumPartitions() for name, df in tables.items()}
+        assert tasks.pop("plain") > 2 and tasks.pop("windows") > 2 and set(tasks.values()) == {1}
+        whole = load_csv_directory(spark, str(tmp_path), multiLine="true")
+        for name, df in tables.items():
+            assert sorted(df.collect(), key=str) == sorted(whole[name].collect(), key=str)
+        assert read_csv(spark, str(tmp_path / "plain.csv"), whole["plain"].schema).rdd.getNumPartitions() > 2
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_a_malformed_csv_value_adds_no_rows(spark, tmp_path):
     url, schema = f"jdbc:derby:memory:c{uuid.uuid4().hex[:8]};create=true", "id bigint, name string"
     lines = [f"{k},text" for k in range(1000)]
